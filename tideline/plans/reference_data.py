@@ -140,3 +140,40 @@ v AS (SELECT instrument, fetched_at, page_start,
 SELECT instrument, trade_date, close, volume FROM v WHERE trade_date IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY instrument, trade_date ORDER BY fetched_at DESC, page_start DESC) = 1
 """
+
+
+# Tax types of the payment calendar and the flag column each one gets, in order.
+TAX_TYPES = [("НДС", "tax_vat"), ("НДФЛ", "tax_personal_income"), ("Акцизы", "tax_excise"),
+             ("Страховые взносы", "tax_insurance"), ("Налог на прибыль", "tax_profit"),
+             ("Налог на имущество организаций", "tax_property"), ("Транспортный налог", "tax_transport"),
+             ("Налог на землю", "tax_land")]
+
+
+def tax_event_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One 0/1 column per tax type for every day of the calendar's years.
+
+    Rows of the same day are merged; days without events are all 0.  The
+    grid spans 1 January of the first year to 31 December of the last year
+    with a valid event day, so it is bounded by the calendar, not the data.
+    """
+    from tideline.functions.dates import iso_day
+
+    events = load(spark, data_dir, "tax_events").select(iso_day("event_date").alias("date"), "events")
+    per_day = (events.filter(F.col("date").isNotNull())
+               .groupBy("date").agg(F.array_distinct(F.flatten(F.collect_list(F.coalesce(
+                   "events", F.array().cast("array<string>"))))).alias("types")))
+    years = per_day.agg(F.min(F.year("date")).alias("y0"), F.max(F.year("date")).alias("y1"))
+    grid = years.select(F.explode(F.sequence(F.make_date("y0", F.lit(1), F.lit(1)), F.make_date("y1", F.lit(12), F.lit(31)),
+                                             F.expr("INTERVAL 1 DAY"))).alias("date"))
+    j = grid.join(per_day, "date", "left")
+    return j.select("date", *[F.coalesce(F.array_contains("types", name), F.lit(False)).cast("int").alias(col)
+                              for name, col in TAX_TYPES])
+
+
+TAX_EVENT_FLAGS_SQL = f"""
+WITH e AS (SELECT {_ISO.format(c='event_date')} AS date, coalesce(events, []::VARCHAR[]) AS events FROM tax_events),
+d AS (SELECT date, list_distinct(flatten(list(events))) AS types FROM e WHERE date IS NOT NULL GROUP BY date),
+g AS (SELECT unnest(generate_series(make_date(min(year(date)), 1, 1), make_date(max(year(date)), 12, 31), INTERVAL 1 DAY))::DATE AS date FROM d)
+SELECT g.date, """ + ", ".join(f"coalesce(list_contains(d.types, '{n}'), false)::INTEGER AS {c}" for n, c in TAX_TYPES) + """
+FROM g LEFT JOIN d USING (date)
+"""

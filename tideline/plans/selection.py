@@ -105,3 +105,12 @@ def run_select_features_job(spark: SparkSession, data_dir: str, out_dir: str) ->
     spark.createDataFrame([(json.dumps(settings),)], "value string").coalesce(1).write.mode("overwrite").text(
         f"{out_dir}/selector")
     return stored
+
+
+def feature_transfer_entropy(spark: SparkSession, data_dir: str, k: int = 30) -> DataFrame:
+    """Transfer entropy from every model feature to the balance per portfolio, with share-based selection."""
+    from tideline.operators.selection import entropy_shares, transfer_entropies
+
+    table = build_feature_table(spark, data_dir).filter(F.col(TARGET).isNotNull())
+    te = transfer_entropies(table, KEYS, DATE, feature_columns(table), TARGET, k=k)
+    return entropy_shares(te, KEYS).select(*KEYS, "feature", "te", "share", "selected")
