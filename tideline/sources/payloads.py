@@ -83,3 +83,27 @@ def latest_revision(rates: DataFrame) -> DataFrame:
                  F.count_distinct(F.struct("rate", "published_at")).alias("n_versions"))
             .select("rate_date", "currency", F.col("w.rate").alias("rate"),
                     F.col("w.published_at").alias("published_at"), "n_versions"))
+
+
+def read_event_calendar(spark, uri: str) -> DataFrame:
+    """Distinct valid days of an event calendar stored as JSON or as a table.
+
+    JSON may be a list of dates, or an object holding the list under
+    ``tax_dates``, ``dates`` or ``date``.  A table gives its ``date`` column, or
+    its only column.  Invalid dates are ignored.
+    """
+    from tideline.sources.tables import read_table
+
+    if uri.lower().endswith(".json"):
+        text = spark.read.text(uri, wholetext=True)
+        as_list = F.from_json("value", "array<string>")
+        as_obj = F.from_json("value", "map<string,array<string>>")
+        days = F.coalesce(as_list, as_obj["tax_dates"], as_obj["dates"], as_obj["date"])
+        col = text.select(F.explode(days).alias("raw")).select(iso_day(F.col("raw")).alias("date"))
+    else:
+        table = read_table(spark, uri)
+        name = "date" if "date" in table.columns else (table.columns[0] if len(table.columns) == 1 else None)
+        if name is None:
+            raise ValueError(f"calendar table needs a date column or a single column: {uri}")
+        col = table.select(iso_day(F.col(name).cast("string")).alias("date"))
+    return col.filter(F.col("date").isNotNull()).distinct()
