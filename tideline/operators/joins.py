@@ -84,3 +84,38 @@ def yearly_to_daily(df: DataFrame, year_col: str, date_col: str = "date") -> Dat
     days = F.sequence(F.make_date(q(year_col), F.lit(1), F.lit(1)),
                       F.make_date(q(year_col), F.lit(12), F.lit(31)), F.expr("INTERVAL 1 DAY"))
     return df.select("*", F.explode(days).alias(date_col))
+
+
+def combine_on_date(series: DataFrame, dims: list[DataFrame], date_col: str = "date") -> DataFrame:
+    """Inner equi-join of a daily series with per-day tables (calendars, indicators, rates).
+
+    A day missing from any table drops out, as an inner join does.  The
+    per-day tables are bounded by the calendar, so the planner broadcasts
+    them when their size statistics allow.
+    """
+    out = series
+    for d in dims:
+        out = out.join(d, date_col, "inner")
+    return out
+
+
+def tail_align_labels(features: DataFrame, source: DataFrame, keys: list[str], feature_order: str,
+                      source_order: str, label_cols: list[str]) -> DataFrame:
+    """Pair each series' n unlabelled feature rows with its last n source rows, in order.
+
+    Both sides are numbered from the end by their order column and joined on
+    (keys, position).  A series whose source is shorter than its features is
+    an error.
+    """
+    from tideline.operators.cleaning import q as _q
+
+    wf = Window.partitionBy(*[_q(k) for k in keys]).orderBy(F.col(feature_order).desc())
+    ws = Window.partitionBy(*[_q(k) for k in keys]).orderBy(F.col(source_order).desc())
+    f = features.withColumn("_pos", F.row_number().over(wf))
+    s = source.select(*keys, *label_cols, F.row_number().over(ws).alias("_pos"))
+    short = (f.groupBy(*keys).agg(F.max("_pos").alias("_nf"))
+             .join(s.groupBy(*keys).agg(F.max("_pos").alias("_ns")), keys, "left")
+             .filter(F.coalesce(F.col("_ns"), F.lit(0)) < F.col("_nf")))
+    if short.limit(1).count() > 0:
+        raise ValueError("a source series is shorter than its feature rows")
+    return f.join(s, keys + ["_pos"], "left").drop("_pos")
