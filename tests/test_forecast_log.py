@@ -109,3 +109,18 @@ def test_read_log_days_prunes_partitions(spark, small_dir, tmp_path):
     assert "PartitionFilters: [isnotnull(log_date" in plan
     want = log.filter(F.col("log_date").between("2024-10-01", "2024-10-07")).count()
     assert df.count() == want
+
+
+def test_quantiles_match_numpy_with_ties_and_buckets(spark):
+    import numpy as np
+    from tideline.operators.quantiles import even_levels, quantile_table
+    rng = np.random.default_rng(4)
+    vals = {"a": np.round(rng.normal(size=1000), 1), "b": np.array([5.0]), "c": np.array([2.0, 2.0, 2.0, 7.0])}
+    rows = [(k, float(v)) for k, arr in vals.items() for v in arr]
+    df = spark.createDataFrame(rows, "k string, x double")
+    levels = even_levels(10) + [0.25, 0.75]
+    got = {r["k"]: (r["n"], r["q"]) for r in quantile_table(df, ["k"], "x", levels, "q", "n", buckets=8).collect()}
+    for k, arr in vals.items():
+        n, q = got[k]
+        assert n == len(arr)
+        assert q == pytest.approx(list(np.quantile(arr, levels)), abs=1e-12)

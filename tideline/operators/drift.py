@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from tideline.operators.cleaning import q
-from tideline.operators.quantiles import even_levels, quantile_table
+from tideline.operators.quantiles import even_levels, quantile_table, running_counts
 
 BASELINE, CURRENT = "baseline", "current"
 # Added to both shares inside the logarithm of the stability index.
@@ -102,18 +102,17 @@ def drift_status(psi_col, warning: float = 0.1, critical: float = 0.25):
 def ks_statistic(values: DataFrame, keys: list[str]) -> DataFrame:
     """Two-sample Kolmogorov-Smirnov gap per key, exactly.
 
-    Values are first counted per (key, value), so ties collapse; running sums
-    over the distinct values give both empirical distribution functions.  The
+    Values are first counted per (key, value), so ties collapse; bucketed
+    running sums over the distinct values (no whole key in one task) give both
+    empirical distribution functions.  The
     gap is kept as the integer ``gap_units = max |C_b * m - C_c * n|`` (n, m
     the side sizes), so ``d = gap_units / (n * m)`` has no rounding in it.
     """
     per_value = values.groupBy(*[q(k) for k in keys], "x").agg(
         F.count_if(F.col("side") == BASELINE).alias("nb"), F.count_if(F.col("side") == CURRENT).alias("nc"))
-    w = Window.partitionBy(*[q(k) for k in keys]).orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*[q(k) for k in keys])
-    run = (per_value.withColumn("cb", F.sum("nb").over(w)).withColumn("cc", F.sum("nc").over(w))
-           .withColumn("n", F.sum("nb").over(whole)).withColumn("m", F.sum("nc").over(whole)))
-    gap = F.abs(F.col("cb") * F.col("m") - F.col("cc") * F.col("n"))
+    sizes = per_value.groupBy(*[q(k) for k in keys]).agg(F.sum("nb").alias("n"), F.sum("nc").alias("m"))
+    run = running_counts(per_value, keys, "x", ["nb", "nc"]).join(sizes, keys)
+    gap = F.abs(F.col("cum_nb") * F.col("m") - F.col("cum_nc") * F.col("n"))
     return run.groupBy(*keys).agg(F.max(gap).alias("gap_units"), F.first("n").alias("baseline_n"),
                                   F.first("m").alias("current_n"))
 

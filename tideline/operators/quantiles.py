@@ -4,10 +4,14 @@ The quantile at level q of n sorted values uses position ``(n - 1) * q``, its
 floor ``lo`` and the fraction ``g`` above it, interpolated as
 ``a + (b - a) * g`` for ``g < 0.5`` and ``b - (b - a) * (1 - g)`` otherwise
 (``a``, ``b`` the values at ``lo`` and ``lo + 1``), which is the common
-numerical-library convention.  Only the order statistics that some level
-needs are kept: rows are ranked by a sort inside each key (which spills to
-disk instead of holding a group's values in memory), the few needed ranks are
-filtered, and a map of at most two entries per level is built per key.
+numerical-library convention.
+
+Ranks are exact without sorting a whole key in one task: values are first
+counted per (key, value), which collapses ties; each key's distinct values are
+split into ``buckets`` ranges by approximate quantiles; cumulative counts come
+from per-bucket totals (a small per-key prefix sum) plus a running sum inside
+each bucket.  Only the distinct values that hold a needed rank survive, and a
+map of at most two entries per level is built per key.
 """
 
 from __future__ import annotations
@@ -30,19 +34,51 @@ def _positions(n: Column, level: float):
     return pos, lo
 
 
+def running_counts(distinct: DataFrame, keys: list[str], x: str, counts: list[str], buckets: int = 256) -> DataFrame:
+    """Running sums of ``counts`` in ``x`` order within each key, without one task per key.
+
+    ``distinct`` has one row per (key, x).  Each key's values are split into
+    ``buckets`` ranges by approximate quantiles; per-bucket totals give the
+    offset of every bucket (a small per-key prefix sum) and a window inside
+    each bucket adds the rest.  Adds ``cum_<count>`` columns (inclusive).
+    """
+    part = [q(k) for k in keys]
+    cuts = [i / buckets for i in range(1, buckets)]
+    bounds = distinct.groupBy(*part).agg(F.percentile_approx(q(x), cuts, 10_000).alias("_bounds"))
+    placed = distinct.join(bounds, keys).withColumn(
+        "_bucket", F.size(F.filter("_bounds", lambda b: b < q(x)))).drop("_bounds")
+    totals = placed.groupBy(*part, "_bucket").agg(*[F.sum(c).alias(f"_t_{c}") for c in counts])
+    ordered = Window.partitionBy(*part).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select(*part, "_bucket", *[F.coalesce(F.sum(f"_t_{c}").over(ordered), F.lit(0)).alias(f"_b_{c}")
+                                               for c in counts])
+    inside = Window.partitionBy(*part, "_bucket").orderBy(q(x)).rowsBetween(Window.unboundedPreceding,
+                                                                             Window.currentRow)
+    out = placed.join(totals, keys + ["_bucket"])
+    for c in counts:
+        out = out.withColumn(f"cum_{c}", F.col(f"_b_{c}") + F.sum(c).over(inside))
+    return out.drop("_bucket", *[f"_b_{c}" for c in counts])
+
+
 def quantile_table(df: DataFrame, keys: list[str], value_col: str, levels: list[float],
-                   out_col: str = "quantiles", count_col: str = "n") -> DataFrame:
+                   out_col: str = "quantiles", count_col: str = "n", buckets: int = 256) -> DataFrame:
     """Per key: the non-null count and an array of quantiles at ``levels``."""
-    vals = df.select(*[q(k) for k in keys], q(value_col).cast("double").alias("_x")).filter(F.col("_x").isNotNull())
     part = [q(k) for k in keys]
-    ranked = (vals.withColumn("_r", F.row_number().over(Window.partitionBy(*part).orderBy("_x")) - 1)
-              .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*part))))
-    need = F.lit(False)
+    vals = df.select(*part, q(value_col).cast("double").alias("_x")).filter(F.col("_x").isNotNull())
+    distinct = vals.groupBy(*part, "_x").agg(F.count(F.lit(1)).alias("_c"))
+    sizes = distinct.groupBy(*part).agg(F.sum("_c").alias("_n"))
+    cum = (running_counts(distinct, keys, "_x", ["_c"], buckets).join(sizes, keys)
+           .withColumn("_hi", F.col("cum__c")).withColumn("_lo", F.col("_hi") - F.col("_c")))
+    needed = []
     for lv in levels:
         _, lo = _positions(F.col("_n"), lv)
-        need = need | (F.col("_r") == lo) | (F.col("_r") == lo + 1)
-    picked = ranked.filter(need).groupBy(*part).agg(
-        F.first("_n").alias("_n"), F.map_from_entries(F.collect_list(F.struct("_r", "_x"))).alias("_m"))
+        needed += [lo, F.least(lo + 1, F.col("_n") - 1)]
+    needed.append(F.col("_n") - 1)
+    ranks = F.array(*needed)
+    held = F.filter(ranks, lambda r: (r >= F.col("_lo")) & (r < F.col("_hi")))
+    hits = (cum.withColumn("_held", held).filter(F.size("_held") > 0)
+            .select(*part, "_n", F.explode(F.array_distinct("_held")).alias("_r"), "_x"))
+    picked = hits.groupBy(*part).agg(F.first("_n").alias("_n"),
+                                     F.map_from_entries(F.collect_list(F.struct("_r", "_x"))).alias("_m"))
     values = []
     for lv in levels:
         pos, lo = _positions(F.col("_n"), lv)
