@@ -119,7 +119,7 @@ def test_quantiles_match_numpy_with_ties_and_buckets(spark):
     rows = [(k, float(v)) for k, arr in vals.items() for v in arr]
     df = spark.createDataFrame(rows, "k string, x double")
     levels = even_levels(10) + [0.25, 0.75]
-    got = {r["k"]: (r["n"], r["q"]) for r in quantile_table(df, ["k"], "x", levels, "q", "n", buckets=8).collect()}
+    got = {r["k"]: (r["n"], r["q"]) for r in quantile_table(df, ["k"], "x", levels, "q", "n", buckets=8, bucket_rows=10).collect()}
     for k, arr in vals.items():
         n, q = got[k]
         assert n == len(arr)

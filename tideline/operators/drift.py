@@ -110,8 +110,8 @@ def ks_statistic(values: DataFrame, keys: list[str]) -> DataFrame:
     """
     per_value = values.groupBy(*[q(k) for k in keys], "x").agg(
         F.count_if(F.col("side") == BASELINE).alias("nb"), F.count_if(F.col("side") == CURRENT).alias("nc"))
-    sizes = per_value.groupBy(*[q(k) for k in keys]).agg(F.sum("nb").alias("n"), F.sum("nc").alias("m"))
-    run = running_counts(per_value, keys, "x", ["nb", "nc"]).join(sizes, keys)
+    run = (running_counts(per_value, keys, "x", ["nb", "nc"]).withColumnRenamed("total_nb", "n")
+           .withColumnRenamed("total_nc", "m"))
     gap = F.abs(F.col("cum_nb") * F.col("m") - F.col("cum_nc") * F.col("n"))
     return run.groupBy(*keys).agg(F.max(gap).alias("gap_units"), F.first("n").alias("baseline_n"),
                                   F.first("m").alias("current_n"))

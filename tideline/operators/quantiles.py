@@ -34,17 +34,26 @@ def _positions(n: Column, level: float):
     return pos, lo
 
 
-def running_counts(distinct: DataFrame, keys: list[str], x: str, counts: list[str], buckets: int = 256) -> DataFrame:
+def running_counts(distinct: DataFrame, keys: list[str], x: str, counts: list[str], buckets: int = 256,
+                   bucket_rows: int = 1_000_000) -> DataFrame:
     """Running sums of ``counts`` in ``x`` order within each key, without one task per key.
 
-    ``distinct`` has one row per (key, x).  Each key's values are split into
-    ``buckets`` ranges by approximate quantiles; per-bucket totals give the
-    offset of every bucket (a small per-key prefix sum) and a window inside
-    each bucket adds the rest.  Adds ``cum_<count>`` columns (inclusive).
+    ``distinct`` has one row per (key, x).  A key with more than
+    ``bucket_rows`` distinct values is split into up to ``buckets`` ranges
+    (about ``bucket_rows`` values each) by approximate quantiles; smaller keys
+    stay whole.  Per-bucket totals give each bucket's offset (a small per-key
+    prefix sum) and a window inside each bucket adds the rest.  Adds
+    ``cum_<count>`` columns (inclusive) and the key's ``total_<count>``.
     """
     part = [q(k) for k in keys]
     cuts = [i / buckets for i in range(1, buckets)]
-    bounds = distinct.groupBy(*part).agg(F.percentile_approx(q(x), cuts, 10_000).alias("_bounds"))
+    bounds = distinct.groupBy(*part).agg(F.percentile_approx(q(x), cuts, 10_000).alias("_all"),
+                                         F.count(F.lit(1)).alias("_nd"),
+                                         *[F.sum(c).alias(f"total_{c}") for c in counts])
+    nb = F.least(F.lit(buckets), F.ceil(F.col("_nd") / F.lit(bucket_rows)).cast("int"))
+    thinned = F.filter("_all", lambda b, i: F.floor((i + 1) * nb / buckets) > F.floor(i * nb / buckets))
+    bounds = bounds.withColumn("_bounds", F.when(nb > 1, thinned).otherwise(F.array().cast("array<double>"))) \
+        .drop("_all", "_nd")
     placed = distinct.join(bounds, keys).withColumn(
         "_bucket", F.size(F.filter("_bounds", lambda b: b < q(x)))).drop("_bounds")
     totals = placed.groupBy(*part, "_bucket").agg(*[F.sum(c).alias(f"_t_{c}") for c in counts])
@@ -60,13 +69,13 @@ def running_counts(distinct: DataFrame, keys: list[str], x: str, counts: list[st
 
 
 def quantile_table(df: DataFrame, keys: list[str], value_col: str, levels: list[float],
-                   out_col: str = "quantiles", count_col: str = "n", buckets: int = 256) -> DataFrame:
+                   out_col: str = "quantiles", count_col: str = "n", buckets: int = 256,
+                   bucket_rows: int = 1_000_000) -> DataFrame:
     """Per key: the non-null count and an array of quantiles at ``levels``."""
     part = [q(k) for k in keys]
     vals = df.select(*part, q(value_col).cast("double").alias("_x")).filter(F.col("_x").isNotNull())
     distinct = vals.groupBy(*part, "_x").agg(F.count(F.lit(1)).alias("_c"))
-    sizes = distinct.groupBy(*part).agg(F.sum("_c").alias("_n"))
-    cum = (running_counts(distinct, keys, "_x", ["_c"], buckets).join(sizes, keys)
+    cum = (running_counts(distinct, keys, "_x", ["_c"], buckets, bucket_rows).withColumnRenamed("total__c", "_n")
            .withColumn("_hi", F.col("cum__c")).withColumn("_lo", F.col("_hi") - F.col("_c")))
     needed = []
     for lv in levels:
