@@ -56,3 +56,33 @@ def test_change_point_report_skips_short_series(spark):
     assert out["a"]["skipped"] and out["a"]["alarm_count"] is None
     assert not out["b"]["skipped"] and out["b"]["window"] == 10 and out["b"]["values"] == 20
     assert out["b"]["any_alarm"]
+
+
+def test_block_scan_equals_sequential_with_short_blocks(spark):
+    from tideline.operators import block_scan
+    rng = np.random.default_rng(7)
+    x = np.concatenate([rng.normal(size=80), rng.normal(scale=5, size=60)])
+    rows = [("s", i, i // 5, float(v)) for i, v in enumerate(x)]
+    df = spark.createDataFrame(rows, "k string, t int, blk int, x double")
+    out = block_scan.shiryaev_roberts_blocked(df, ["k"], "blk", ["t"], "x", sigma=0.5).toPandas().sort_values("t")
+    ref = det.shiryaev_roberts(x, sigma=0.5)
+    st = det.alarm_states(ref)
+    assert out["statistic"].to_numpy() == pytest.approx(ref, rel=1e-9)
+    assert (out["state"].to_numpy() == st).all()
+    assert list(out["regime"]) == list(det.regimes(st))
+    m, v, _ = det.ew_moments(x)
+    assert out["m"].to_numpy() == pytest.approx(m) and out["v"].to_numpy() == pytest.approx(v)
+
+
+def test_blocked_report_equals_sequential_report(spark, small_dir):
+    from pyspark.sql import functions as F
+    from tideline.functions.dates import utc_day
+    from tideline.operators.block_scan import change_point_report_blocked
+    from tideline.plans.detectors import ordered_predictions
+    p = ordered_predictions(spark, small_dir)
+    seq = {r["series_code"]: r.asDict() for r in det.change_point_report(
+        p, ["series_code"], ["created_at", "prediction_id"], "prediction", "side").collect()}
+    blk = {r["series_code"]: r.asDict() for r in change_point_report_blocked(
+        p.withColumn("_day", utc_day(F.col("created_at"))), ["series_code"], "_day", ["created_at", "prediction_id"],
+        "prediction", "side").collect()}
+    assert seq == blk

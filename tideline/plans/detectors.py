@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.operators.detectors import change_point_report, detector_trace, moments_trace, standardise
+from tideline.functions.dates import utc_day
+from tideline.operators.block_scan import change_point_report_blocked, moments_blocked
+from tideline.operators.detectors import change_point_report, detector_trace, standardise
 from tideline.plans import forecast_log as fl
 from tideline.plans.ledger import daily_balance
 from tideline.plans.positions import DATE, KEYS, TARGET, clean_position_export
@@ -34,16 +36,20 @@ def ordered_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ew_moments_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weighted mean and variance of each series' earlier predictions."""
-    p = ordered_predictions(spark, data_dir)
-    out = moments_trace(p, fl.KEYS, ["created_at", "prediction_id"], "prediction")
+    """Weighted mean and variance of each series' earlier predictions.
+
+    A log series can be very long, so it is scanned in daily blocks in
+    parallel and the blocks are stitched by a fold over their summaries.
+    """
+    p = ordered_predictions(spark, data_dir).withColumn("_day", utc_day("created_at"))
+    out = moments_blocked(p, fl.KEYS, "_day", ["created_at", "prediction_id"], "prediction")
     return out.select(*fl.KEYS, "prediction_id", "created_at", "m", "v")
 
 
 def change_point_report_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alarms of the Shiryaev-Roberts detector over each series' current predictions."""
-    p = ordered_predictions(spark, data_dir)
-    return change_point_report(p, fl.KEYS, ["created_at", "prediction_id"], "prediction", "side")
+    """Alarms of the Shiryaev-Roberts detector over each series' current predictions (daily blocks)."""
+    p = ordered_predictions(spark, data_dir).withColumn("_day", utc_day("created_at"))
+    return change_point_report_blocked(p, fl.KEYS, "_day", ["created_at", "prediction_id"], "prediction", "side")
 
 
 def ledger_flow_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
