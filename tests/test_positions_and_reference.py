@@ -25,6 +25,7 @@ CASES = [
     (ledger.ledger_data_quality, ledger.DATA_QUALITY_SQL, ["series_code"]),
     (ledger.ledger_lag_rolling_features, ledger.LAG_ROLLING_SQL, ["series_code", "value_day"]),
     (ledger.ledger_moving_average_accuracy, ledger.MOVING_AVERAGE_ACCURACY_SQL, ["series_code"]),
+    (ledger.ledger_daily_in_rub, ledger.DAILY_IN_RUB_SQL, ["series_code", "value_day"]),
 ]
 
 
@@ -44,3 +45,21 @@ def test_tax_flags_match_sql_and_export(spark, small_dir):
     j = clean.select("date", *cols).join(flags.select("date", *[flags[c].alias("f_" + c) for c in cols]), "date")
     mism = j.filter(" OR ".join(f"{c} <> f_{c}" for c in cols)).count()
     assert mism == 0
+
+
+def test_rub_conversion_asof(spark, small_dir):
+    from pyspark.sql import functions as F
+    out = ledger.ledger_daily_in_rub(spark, small_dir)
+    rows = out.collect()
+    assert len(rows) == ledger.rollup_ledger_daily(spark, small_dir).count()
+    for r in rows:
+        if r["currency"] == "RUB":
+            assert r["rate"] == 1.0 and r["rate_date"] == r["value_day"]
+        elif r["rate_date"] is not None:
+            assert r["rate_date"] <= r["value_day"]
+    fx = ref.fx_latest_revision(spark, small_dir)
+    probe = out.filter(F.col("currency") != "RUB").filter(F.col("rate_date").isNotNull()).limit(20).collect()
+    for r in probe:
+        later = fx.filter((F.col("currency") == r["currency"]) & (F.col("rate_date") > r["rate_date"])
+                          & (F.col("rate_date") <= r["value_day"])).count()
+        assert later == 0
