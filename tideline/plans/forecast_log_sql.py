@@ -7,7 +7,7 @@ from tideline.plans.sql_blocks import iso, psi_sql, quantiles_sql, utc_day
 UNIQUE_LOG = "SELECT * FROM forecast_log QUALIFY row_number() OVER (PARTITION BY prediction_id ORDER BY created_at) = 1"
 _SIDE = "CASE WHEN created_at < TIMESTAMPTZ '2024-10-01 00:00:00+00' THEN 'baseline' ELSE 'current' END"
 
-UPSERT_ACTUALS_SQL = f"""
+_UPSERT_WITH_VERSION = f"""
 WITH l AS ({UNIQUE_LOG}),
 ida AS (SELECT prediction_id, actual FROM forecast_actuals WHERE prediction_id IS NOT NULL
         QUALIFY row_number() OVER (PARTITION BY prediction_id ORDER BY loaded_at DESC, actual DESC NULLS LAST) = 1),
@@ -23,7 +23,11 @@ FROM l LEFT JOIN ida USING (prediction_id)
 LEFT JOIN da ON da.series_code = l.series_code AND da.obs_date = {utc_day('l.created_at')}
 """
 
-_PAIRS = f"SELECT * FROM ({UPSERT_ACTUALS_SQL}) WHERE prediction IS NOT NULL AND actual IS NOT NULL"
+UPSERT_ACTUALS_SQL = f"""
+SELECT prediction_id, series_code, created_at, prediction, actual, actual_source FROM ({_UPSERT_WITH_VERSION})
+"""
+
+_PAIRS = f"SELECT * FROM ({_UPSERT_WITH_VERSION}) WHERE prediction IS NOT NULL AND actual IS NOT NULL"
 
 ACCURACY_SQL = f"""
 SELECT series_code, model_version, count(*) AS n, avg(abs(actual - prediction)) AS mae,
