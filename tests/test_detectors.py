@@ -86,3 +86,13 @@ def test_blocked_report_equals_sequential_report(spark, small_dir):
         p.withColumn("_day", utc_day(F.col("created_at"))), ["series_code"], "_day", ["created_at", "prediction_id"],
         "prediction", "side").collect()}
     assert seq == blk
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_change_point_reports_match_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    con = duck(data_dir)
+    assert assert_matches(detectors.change_point_report_predictions(spark, data_dir), con,
+                          detectors_sql.CHANGE_POINT_PREDICTIONS_SQL, ["series_code"]) > 0
+    assert assert_matches(detectors.ledger_flow_change_points(spark, data_dir), con,
+                          detectors_sql.LEDGER_CHANGE_POINTS_SQL, ["series_code"]) > 0

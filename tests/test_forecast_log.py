@@ -23,6 +23,7 @@ CASES = [
     (fl.log_categorical_drift, sql.CATEGORICAL_DRIFT_SQL, ["series_code", "column", "value"]),
     (fl.log_monitoring_date, sql.MONITORING_DATE_SQL, ["prediction_id"]),
     (fl.read_log_days, sql.READ_LOG_DAYS_SQL, None),
+    (fl.validate_logged_features, sql.VALIDATE_FEATURES_SQL, ["prediction_id"]),
 ]
 
 

@@ -57,3 +57,50 @@ r(k, i, pid, ts, m, v, sm, wm, sv, wv) AS (
   FROM r JOIN s ON s.k = r.k AND s.i = r.i + 1)
 SELECT k AS series_code, pid AS prediction_id, ts AS created_at, m, v FROM r WHERE i > 0
 """
+
+
+def change_point_report_sql(src: str) -> str:
+    """Report over ``src(k, i, x, side)`` (i the 1-based order) as in ``change_point_report``."""
+    return f"""
+WITH RECURSIVE s0 AS ({src}),
+st AS (SELECT k, count(*) AS n_values, count(*) FILTER (WHERE side = 'current') AS win,
+              1.0 / greatest(CASE WHEN stddev_pop(x) = 0 THEN 1.0 ELSE stddev_pop(x) END, 1e-6) AS sg
+       FROM s0 GROUP BY k),
+s AS (SELECT s0.*, st.sg FROM s0 JOIN st USING (k) WHERE st.n_values >= 10),
+r(k, i, stat, m, v, sm, wm, sv, wv) AS (
+  SELECT k, 0::BIGINT, 0.0::DOUBLE, 0.0::DOUBLE, 1.0::DOUBLE, 0.0::DOUBLE, 0.0::DOUBLE, 0.0::DOUBLE, 0.0::DOUBLE
+  FROM (SELECT DISTINCT k FROM s)
+  UNION ALL
+  SELECT s.k, s.i,
+         CASE WHEN ln(1 + r.stat) + s.sg * ((s.x - r.m) ^ 2 - r.v - s.sg / 2) >= ln(1e6) THEN 1e6
+              ELSE least(1e6, (1 + r.stat) * exp(s.sg * ((s.x - r.m) ^ 2 - r.v - s.sg / 2))) END,
+         (0.95 * r.sm + s.x) / (0.95 * r.wm + 1), (0.95 * r.sv + (s.x - r.m) ^ 2) / (0.95 * r.wv + 1),
+         0.95 * r.sm + s.x, 0.95 * r.wm + 1, 0.95 * r.sv + (s.x - r.m) ^ 2, 0.95 * r.wv + 1
+  FROM r JOIN s ON s.k = r.k AND s.i = r.i + 1),
+t AS (SELECT r.k, r.i, (r.stat > 2)::INTEGER AS state,
+             sum((r.stat > 2)::INTEGER) OVER (PARTITION BY r.k ORDER BY r.i ROWS BETWEEN 14 PRECEDING AND CURRENT ROW) > 5 AS red
+      FROM r WHERE r.i > 0),
+w AS (SELECT t.k, sum(state)::BIGINT AS alarm_count, bool_or(state = 1) AS any_alarm, bool_or(red) AS any_red
+      FROM t JOIN st USING (k) WHERE st.win = 0 OR t.i > st.n_values - st.win GROUP BY t.k)
+SELECT st.k, st.n_values::BIGINT AS "values", st.win::BIGINT AS "window", st.n_values < 10 AS skipped,
+       w.alarm_count, w.any_alarm, w.any_red
+FROM st LEFT JOIN w USING (k)
+"""
+
+
+CHANGE_POINT_PREDICTIONS_SQL = change_point_report_sql(f"""
+SELECT series_code AS k, row_number() OVER (PARTITION BY series_code ORDER BY created_at, prediction_id) AS i,
+       prediction AS x,
+       CASE WHEN created_at < TIMESTAMPTZ '2024-10-01 00:00:00+00' THEN 'baseline' ELSE 'current' END AS side
+FROM ({UNIQUE_LOG}) WHERE prediction IS NOT NULL""").replace("SELECT st.k,", "SELECT st.k AS series_code,", 1)
+
+
+def _ledger_cp_sql() -> str:
+    from tideline.plans.ledger import ROLLUP_SQL
+    return change_point_report_sql(f"""
+SELECT series_code AS k, row_number() OVER (PARTITION BY series_code ORDER BY value_day) AS i, balance::DOUBLE AS x,
+       CASE WHEN value_day < DATE '2024-07-01' THEN 'baseline' ELSE 'current' END AS side
+FROM ({ROLLUP_SQL})""").replace("SELECT st.k,", "SELECT st.k AS series_code,", 1)
+
+
+LEDGER_CHANGE_POINTS_SQL = _ledger_cp_sql()

@@ -114,3 +114,23 @@ FROM l JOIN c USING (series_code)
 READ_LOG_DAYS_SQL = """
 SELECT * FROM forecast_log WHERE log_date BETWEEN DATE '2024-10-01' AND DATE '2024-10-07'
 """
+
+
+def _validate_sql() -> str:
+    from tideline.plans.forecast_log import REQUIRED_FEATURES
+
+    checks = []
+    for name in sorted(REQUIRED_FEATURES):
+        v = f"try_cast(json_extract_string(j, '$.{name}') AS DOUBLE)"
+        checks.append(f"CASE WHEN {v} IS NULL OR isnan({v}) OR isinf({v}) THEN '{name}' END")
+    listed = "list_filter([" + ", ".join(checks) + "], lambda x: x IS NOT NULL)"
+    return f"""
+WITH p AS (SELECT prediction_id, series_code, {_FIXED} AS j FROM ({UNIQUE_LOG})),
+e AS (SELECT prediction_id, series_code,
+        CASE WHEN j IS NULL OR NOT json_valid(j) OR json_type(j) <> 'OBJECT' THEN ['features'] ELSE {listed} END AS errors
+      FROM p)
+SELECT prediction_id, series_code, len(errors) = 0 AS valid, errors FROM e
+"""
+
+
+VALIDATE_FEATURES_SQL = _validate_sql()
