@@ -60,3 +60,78 @@ WITH p AS ({psi_sql(_FLOW_VALUES, ['series_code'], 10)})
 SELECT series_code, baseline_n, current_n, psi,
        CASE WHEN psi >= 0.25 THEN 'critical' WHEN psi >= 0.1 THEN 'warning' ELSE 'ok' END AS status FROM p
 """
+
+_ALL_COLUMNS = ["portfolio_code", "position_date", "balance", "income", "outcome", "day_type"] + NUMERIC[3:]
+_ANY_NULL = " OR ".join(f"{c} IS NULL" for c in _ALL_COLUMNS)
+_DAY = iso("position_date")
+
+MONITOR_DATA_SQL = f"""
+WITH rows AS (SELECT *, {_DAY} AS day,
+                CASE WHEN {_DAY} < DATE '2024-07-01' THEN 'baseline' ELSE 'current' END AS side FROM position_days),
+base AS (SELECT portfolio_code,
+           count(*) FILTER (WHERE side = 'current') AS current_rows,
+           count(*) FILTER (WHERE side = 'baseline') AS baseline_rows,
+           count(*) FILTER (WHERE side = 'current' AND day IS NULL) AS invalid,
+           count(*) FILTER (WHERE side = 'current' AND ({_ANY_NULL})) AS missing
+         FROM rows GROUP BY ALL),
+dups AS (SELECT portfolio_code, max(n) AS most FROM (
+           SELECT portfolio_code, day, count(*) AS n FROM rows WHERE side = 'current' AND day IS NOT NULL GROUP BY ALL)
+         GROUP BY ALL),
+shift AS (SELECT portfolio_code, min("column") AS shift_col FROM ({DISTRIBUTION_SHIFT_SQL}) WHERE shift_warning GROUP BY ALL),
+drift AS (SELECT * FROM ({NUMERIC_DRIFT_SQL})),
+fc AS (SELECT portfolio_code, min("column") FILTER (WHERE psi >= 0.25) AS first_crit,
+              count(*) FILTER (WHERE psi >= 0.1 AND psi < 0.25) AS n_warn FROM drift GROUP BY ALL),
+dr AS (SELECT d.portfolio_code,
+              list('data_drift:' || d."column" || ':psi>critical') FILTER (WHERE d.psi >= 0.25) AS crit,
+              list('data_drift:' || d."column" || ':psi>threshold')
+                FILTER (WHERE d.psi >= 0.1 AND d.psi < 0.25 AND (fc.first_crit IS NULL OR d."column" < fc.first_crit)) AS warn
+       FROM drift d JOIN fc USING (portfolio_code) GROUP BY ALL),
+cc AS (SELECT portfolio_code, day_type, count(*) FILTER (WHERE side = 'baseline') AS b,
+              count(*) FILTER (WHERE side = 'current') AS c FROM rows GROUP BY ALL),
+cs AS (SELECT portfolio_code, max(abs(CASE WHEN tc > 0 THEN c / tc ELSE 0 END - CASE WHEN tb > 0 THEN b / tb ELSE 0 END)) AS cat_delta
+       FROM (SELECT *, sum(b) OVER (PARTITION BY portfolio_code) AS tb, sum(c) OVER (PARTITION BY portfolio_code) AS tc FROM cc)
+       GROUP BY ALL),
+j AS (SELECT base.*, coalesce(dups.most >= 2, false) AS dup, shift.shift_col, fc.first_crit, coalesce(fc.n_warn, 0) AS n_warn,
+             coalesce(dr.crit, []) AS crit, coalesce(dr.warn, []) AS warn, coalesce(cs.cat_delta >= 0.2, false) AS cat_warn
+      FROM base LEFT JOIN dups USING (portfolio_code) LEFT JOIN shift USING (portfolio_code)
+      LEFT JOIN fc USING (portfolio_code) LEFT JOIN dr USING (portfolio_code) LEFT JOIN cs USING (portfolio_code)),
+f AS (SELECT *, current_rows < 30 AS few, invalid > 0 AS bad_dates, missing > 0 AS has_missing, baseline_rows > 0 AS has_base,
+             (current_rows < 30 OR invalid > 0 OR dup) AS qc FROM j),
+g AS (SELECT *, has_base AND NOT qc AND NOT has_missing AND shift_col IS NOT NULL AS shift_reason,
+             has_base AND first_crit IS NOT NULL AS dc, has_base AND (n_warn > 0 OR cat_warn) AS dw FROM f),
+h AS (SELECT *,
+        CASE WHEN qc THEN 2 WHEN has_missing OR shift_reason THEN 1 ELSE 0 END AS q_rank,
+        CASE WHEN dc THEN 2 WHEN dw OR NOT has_base THEN 1 ELSE 0 END AS d_rank,
+        list_concat(
+          CASE WHEN few THEN ['data_quality:row_count<min_rows'] ELSE [] END,
+          CASE WHEN bad_dates THEN ['data_quality:invalid_dates'] ELSE [] END,
+          CASE WHEN dup THEN ['data_quality:duplicate_dates'] ELSE [] END,
+          CASE WHEN NOT qc AND has_missing THEN ['data_quality:missing_values'] ELSE [] END,
+          CASE WHEN shift_reason THEN ['data_quality:' || shift_col || ':mean_shift'] ELSE [] END,
+          CASE WHEN qc THEN ['alert:data_quality_critical'] ELSE [] END,
+          CASE WHEN has_base THEN list_concat(crit, warn,
+                 CASE WHEN cat_warn THEN ['data_drift:day_type:category_share_delta'] ELSE [] END)
+               ELSE ['data_drift:missing_reference_data'] END) AS all_reasons
+      FROM g)
+SELECT portfolio_code,
+       CASE greatest(q_rank, d_rank) WHEN 2 THEN 'critical' WHEN 1 THEN 'warning' ELSE 'ok' END AS status,
+       dc AND NOT qc AS need_retrain, list_sort(list_distinct(all_reasons)) AS reasons, current_rows, baseline_rows
+FROM h
+"""
+
+RETRAIN_DATA_ONLY_SQL = f"""
+WITH m AS ({MONITOR_DATA_SQL}),
+d AS (SELECT *,
+        status = 'critical' AND len(list_filter(reasons, lambda r: starts_with(r, 'data_quality:') OR starts_with(r, 'alert:'))) > 0 AS bad,
+        current_rows < 30 OR len(list_filter(reasons, lambda r: contains(r, 'row_count<min_rows'))) > 0 AS few,
+        need_retrain OR (status = 'critical' AND len(list_filter(reasons, lambda r: starts_with(r, 'data_drift:'))) > 0) AS drift
+      FROM m)
+SELECT portfolio_code,
+       CASE WHEN bad THEN 'blocked' WHEN few THEN 'skip' WHEN drift THEN 'retrain' ELSE 'skip' END AS decision,
+       NOT bad AND NOT few AND drift AS need_retrain,
+       list_sort(list_distinct(list_concat(reasons,
+         CASE WHEN bad THEN ['blocked:data_quality_critical', 'blocked:retrain_on_bad_data_forbidden']
+              WHEN few THEN ['skip:not_enough_rows'] WHEN drift THEN ['data_drift:critical'] ELSE [] END))) AS reasons,
+       ['data'] AS reports_used
+FROM d
+"""
