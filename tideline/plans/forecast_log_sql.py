@@ -134,3 +134,31 @@ SELECT prediction_id, series_code, len(errors) = 0 AS valid, errors FROM e
 
 
 VALIDATE_FEATURES_SQL = _validate_sql()
+
+
+def _daily_monitor_sql() -> str:
+    from tideline.operators.quantiles import even_levels
+
+    base = f"SELECT series_code, prediction FROM ({UNIQUE_LOG}) WHERE prediction IS NOT NULL AND {_SIDE} = 'baseline'"
+    return f"""
+WITH q AS {quantiles_sql(base, ['series_code'], 'prediction', even_levels(10))},
+e AS (SELECT series_code, CASE WHEN any_value(n) >= 2 AND len(list_distinct(list(qv))) >= 2
+                               THEN list_sort(list_distinct(list(qv))) END AS edges FROM q GROUP BY ALL),
+l AS (SELECT u.series_code, u.log_date, u.prediction, e.edges,
+             CASE WHEN e.edges IS NOT NULL AND u.prediction >= e.edges[1] AND u.prediction <= e.edges[-1]
+                  THEN least(len(list_filter(e.edges, lambda z: z <= u.prediction)), len(e.edges) - 1) - 1 END AS bin
+      FROM ({UNIQUE_LOG}) u LEFT JOIN e USING (series_code)),
+g AS (SELECT series_code, log_date, count(prediction) AS n, avg(prediction) AS mean,
+             CASE WHEN count(prediction) >= 2 THEN stddev_samp(prediction) END AS std,
+             any_value(edges) AS edges, list(bin) FILTER (WHERE bin IS NOT NULL) AS bins_seen,
+             count(*) FILTER (WHERE prediction IS NOT NULL AND edges IS NOT NULL AND bin IS NULL) AS n_outside
+      FROM l GROUP BY ALL)
+SELECT series_code, log_date, n, mean, std,
+       CASE WHEN edges IS NOT NULL THEN list_transform(range(0, len(edges) - 1),
+            lambda i: len(list_filter(coalesce(bins_seen, []), lambda b: b = i))::BIGINT) END AS bins,
+       n_outside
+FROM g
+"""
+
+
+DAILY_MONITOR_SQL = _daily_monitor_sql()
