@@ -62,9 +62,10 @@ def psi(values: DataFrame, keys: list[str], bins: int = 10) -> DataFrame:
 
     Null when either side has fewer than 2 values, 0 when the fallback range
     is a point.  Values outside the edges are dropped; ``n_dropped`` counts the
-    current ones.  The per-key edge table is joined back to the values (it is
-    one small row per key), bins are counted with a grouped aggregate, and
-    every bin of the grid is present so empty bins contribute too.
+    current ones.  The per-key edge table is joined back to the values (one
+    small row per key), bins are counted with a grouped aggregate, and the at
+    most ``bins + 1`` counts of a key are folded into the index with array
+    functions, every bin of the grid included so empty bins contribute too.
     """
     edges = psi_edges(values, keys, bins)
     valid = edges.filter((F.col("baseline_n") >= 2) & (F.col("current_n") >= 2) & ~F.col("_point"))
@@ -72,24 +73,26 @@ def psi(values: DataFrame, keys: list[str], bins: int = 10) -> DataFrame:
               .withColumn("bin", bin_index(F.col("x"), F.col("edges"))))
     counts = binned.groupBy(*[q(k) for k in keys], "bin").agg(
         F.count_if(F.col("side") == BASELINE).alias("b"), F.count_if(F.col("side") == CURRENT).alias("c"))
-    in_range = counts.filter(F.col("bin").isNotNull())
-    totals = counts.groupBy(*keys).agg(
-        F.sum(F.when(F.col("bin").isNotNull(), F.col("b"))).alias("tb"),
-        F.sum(F.when(F.col("bin").isNotNull(), F.col("c"))).alias("tc"),
-        F.sum(F.when(F.col("bin").isNull(), F.col("c"))).alias("n_dropped"))
-    grid = valid.select(*keys, F.explode(F.sequence(F.lit(0), F.size("edges") - 2)).alias("bin"))
-    shares = (grid.join(in_range, keys + ["bin"], "left").join(totals, keys, "left")
-              .select(*keys,
-                      (F.coalesce("b", F.lit(0)) / F.greatest(F.coalesce("tb", F.lit(0)), F.lit(1))).alias("bs"),
-                      (F.coalesce("c", F.lit(0)) / F.greatest(F.coalesce("tc", F.lit(0)), F.lit(1))).alias("cs")))
-    term = (F.col("cs") - F.col("bs")) * F.log((F.col("cs") + PSI_EPS) / (F.col("bs") + PSI_EPS))
-    index = shares.groupBy(*keys).agg(F.sum(term).alias("_psi"))
-    dropped = totals.select(*keys, "n_dropped")
-    out = edges.join(index, keys, "left").join(dropped, keys, "left")
+    cells = counts.groupBy(*[q(k) for k in keys]).agg(F.collect_list(F.struct("bin", "b", "c")).alias("_cells"))
+    out = edges.join(cells, keys, "left")
+    inside = F.filter("_cells", lambda x: x["bin"].isNotNull())
+    tb = F.aggregate(inside, F.lit(0).cast("long"), lambda a, x: a + x["b"])
+    tc = F.aggregate(inside, F.lit(0).cast("long"), lambda a, x: a + x["c"])
+    dropped = F.aggregate(F.filter("_cells", lambda x: x["bin"].isNull()), F.lit(0).cast("long"),
+                          lambda a, x: a + x["c"])
+
+    def share(i, field, total):
+        hit = F.aggregate(F.filter(inside, lambda x: x["bin"] == i), F.lit(0).cast("long"), lambda a, x: a + x[field])
+        return hit / F.greatest(total, F.lit(1))
+
+    grid = F.sequence(F.lit(0), F.size("edges") - 2)
+    terms = F.transform(grid, lambda i: F.struct(share(i, "b", tb).alias("bs"), share(i, "c", tc).alias("cs")))
+    index = F.aggregate(terms, F.lit(0.0), lambda acc, t: acc + (t["cs"] - t["bs"])
+                        * F.log((t["cs"] + PSI_EPS) / (t["bs"] + PSI_EPS)))
     enough = (F.col("baseline_n") >= 2) & (F.col("current_n") >= 2)
-    value = F.when(~enough, F.lit(None).cast("double")).when(F.col("_point"), F.lit(0.0)).otherwise(F.col("_psi"))
+    value = F.when(~enough, F.lit(None).cast("double")).when(F.col("_point"), F.lit(0.0)).otherwise(index)
     return out.select(*keys, value.alias("psi"),
-                      F.when(enough & ~F.col("_point"), F.coalesce("n_dropped", F.lit(0))).otherwise(F.lit(0))
+                      F.when(enough & ~F.col("_point"), F.coalesce(dropped, F.lit(0))).otherwise(F.lit(0))
                       .cast("bigint").alias("n_dropped"),
                       "baseline_n", "current_n")
 
