@@ -125,3 +125,33 @@ def test_quantiles_match_numpy_with_ties_and_buckets(spark):
         n, q = got[k]
         assert n == len(arr)
         assert q == pytest.approx(list(np.quantile(arr, levels)), abs=1e-12)
+
+
+def test_summary_approx_within_rank_tolerance(spark, mid_dir):
+    import numpy as np
+    out = {r["series_code"]: r for r in fl.prediction_summary_approx(spark, mid_dir).collect()}
+    vals = fl.unique_log(spark, mid_dir).filter("prediction IS NOT NULL").select("series_code", "prediction").toPandas()
+    for key, grp in vals.groupby("series_code"):
+        x = np.sort(grp["prediction"].to_numpy())
+        n = len(x)
+        r = out[key]
+        assert r["n"] == n and r["mean"] == pytest.approx(x.mean())
+        for level, name in ((0.25, "q1"), (0.5, "median"), (0.75, "q3")):
+            ranks = np.flatnonzero(x == r[name])
+            assert len(ranks) > 0
+            assert np.min(np.abs(ranks - level * n)) <= 0.001 * n + 1
+        iqr = r["q3"] - r["q1"]
+        share = 0.0 if iqr == 0 else np.mean((x < r["q1"] - 1.5 * iqr) | (x > r["q3"] + 1.5 * iqr))
+        assert r["outlier_share"] == pytest.approx(share)
+
+
+def test_ks_exact_and_asymptotic_agree_for_large_samples():
+    import math
+    n = m = 1500
+    for k_units in (n * m // 20, n * m // 30):
+        exact = drift._exact_ks_pvalue(n, m, k_units)
+        d = k_units / (n * m)
+        asym = drift._kolmogorov_sf(math.sqrt(n * m / (n + m)) * d)
+        assert abs(exact - asym) < 0.02
+    assert drift.ks_pvalue(20_000, 20_000, 0) == 1.0
+    assert 0.0 <= drift.ks_pvalue(20_000, 15_000, 20_000 * 15_000 // 50) <= 1.0
