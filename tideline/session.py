@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -53,11 +53,5 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the checkpoint root for one run's tables."""
-    root = checkpoint_root(spark)
-    if root.startswith("file:") or root.startswith("/"):
-        local_root = root[5:] if root.startswith("file:") else root
-        os.makedirs(local_root, exist_ok=True)
-        return tempfile.mkdtemp(prefix=f"{name}-", dir=local_root)
-    import uuid
-    return f"{root}/{name}-{uuid.uuid4().hex}"
+    """The name of a new, unique folder under the checkpoint root; Spark makes it when a table is written there."""
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
