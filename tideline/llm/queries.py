@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.llm import mixing, packing, token_counts, token_files
+from tideline.llm.near_copies import near_copy_classes
 from tideline.session import scratch_dir
 from tideline.sources.tables import load
 
@@ -32,3 +33,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document, and whether it passes 512."""
     return token_counts.count_tokens(load(spark, data_dir, "documents"), limit=512)
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-copy class of every document."""
+    return near_copy_classes(load(spark, data_dir, "documents"))

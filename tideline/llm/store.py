@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tideline.session import scratch_dir
@@ -12,3 +16,26 @@ def stored(df: DataFrame, name: str, compression: str = "zstd") -> DataFrame:
     path = f"{scratch_dir(df.sparkSession, name)}/{name}"
     df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """The groups of batches whose rows come sorted by ``keys``, one table each, across batch borders."""
+    rest: list[pa.Table] = []
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        if not len(table):
+            continue
+        if rest and any(rest[-1][k][-1] != table[k][0] for k in keys):
+            yield pa.concat_tables(rest)
+            rest = []
+        change = np.zeros(len(table) - 1, bool)
+        for k in keys:
+            values = table[k].to_numpy()
+            change |= values[1:] != values[:-1]
+        cuts = [0, *(np.flatnonzero(change) + 1).tolist()]
+        for start, end in zip(cuts, cuts[1:]):
+            yield pa.concat_tables([*rest, table.slice(start, end - start)])
+            rest = []
+        rest.append(table.slice(cuts[-1]))
+    if rest:
+        yield pa.concat_tables(rest)
