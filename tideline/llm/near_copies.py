@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 
 from tideline.llm.byte_words import LETTER, NUMBER, character_classes, chunks, powers
 from tideline.llm.components import components
-from tideline.llm.store import stored
+from tideline.llm.store import in_blocks, sorted_groups, stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # At similarity 0.8 a pair shares no band once in 30,000 times; pairs below 0.3 rarely share one.
 BANDS, BAND_ROWS = 26, 5
 CHUNK_CHARS = 1 << 21
+# Buckets of at most so many texts yield their pairs; larger ones are compared in blocks, which yield links only.
+SMALL_BUCKET = 32
+BLOCK_TEXTS = 1024
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -124,6 +127,13 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays([batch.column("node")[i:j], packed], ["node", "items"])
 
 
+def _explode_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        items = batch.column("items").to_pylist()
+        size = np.fromiter(map(len, items), np.int64, len(items)) // 8
+        yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch.column("short").to_numpy(), size)), pa.array(np.frombuffer(b"".join(items), np.int64))], ["short", "item"])
+
+
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep pairs whose shingle sets have a Jaccard similarity of at least ``SIMILARITY``."""
     for batch in batches:
@@ -136,6 +146,31 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _links_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare all texts of a block; one link from each text to each other component that it is similar to."""
+    for group in sorted_groups(batches, ["block"]):
+        items = [np.frombuffer(x, np.uint64) for x in group["items"].to_pylist()]
+        size = np.fromiter(map(len, items), np.int64, len(items))
+        _, column, times = np.unique(np.concatenate(items), return_inverse=True, return_counts=True)
+        place = np.cumsum(times > 1) - 1
+        row, held = np.repeat(np.arange(len(items)), size), times[column] > 1
+        row, column = row[held], place[column[held]]
+        shared = np.zeros((len(items), len(items)), np.float32)
+        order = np.argsort(column, kind="stable")
+        row, column = row[order], column[order]
+        for first in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+            part = slice(*np.searchsorted(column, [first, first + 4096]))
+            has = np.zeros((len(items), 4096), np.float32)
+            has[row[part], column[part] - first] = 1
+            shared += has @ has.T
+        _, component = np.unique(np.array(group["component"].to_pylist(), object), return_inverse=True)
+        near = (shared >= SIMILARITY * (size[:, None] + size[None, :] - shared)) & (component[:, None] != component[None, :])
+        a, b = np.nonzero(near)
+        _, one = np.unique(a * len(items) + component[b], return_index=True)
+        nodes = group["node"].combine_chunks()
+        yield pa.RecordBatch.from_arrays([nodes.take(pa.array(a[one])), nodes.take(pa.array(b[one]))], ["a", "b"])
+
+
 def near_copy_classes(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``class_id`` for every row of ``docs``: the smallest id among texts linked by near copies.
 
@@ -143,10 +178,10 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     with the same words always are.  A text without words (or null) is alone; a null ``doc_id`` is kept, and
     its class may be null if no member has an id.  Only ``doc_id`` and ``text`` are read.
 
-    Equal texts count once.  In each band's bucket all texts are compared with one chosen by chance, and
-    buckets that still hold several components choose again; when choosing brings no new link, what is left
-    between different components is compared in full.  So a bucket of very many similar texts never yields all
-    its pairs, and yet no link between components is missed.
+    Equal texts count once.  In each band's bucket all texts are compared with the one that has the largest
+    share of shingles in common with others: of a group of copies, the least edited.  Buckets that still hold
+    several components are then compared in full, large ones in blocks of bounded size.  So a bucket of very many
+    similar texts does not yield all its pairs, and yet no link between components is missed.
     """
     rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
@@ -160,39 +195,46 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     sets = stored(rows.join(chosen, rows.doc_id.eqNullSafe(chosen.doc_id) & (rows.text_hash == chosen.text_hash))
                   .select("node", "text").mapInArrow(_shingle_sets, "node binary, items binary").dropDuplicates(["node"]), "shingles")
 
+    # How many of a text's shingles other candidates have too.
+    short = F.xxhash64("node").alias("short")
+    alone = (sets.select(short, "items").mapInArrow(_explode_items, "short long, item long")
+             .groupBy("item").agg(F.count("*").alias("n"), F.min("short").alias("short")).filter("n = 1").groupBy("short").agg(F.count("*").alias("own")))
+    members = stored(members.withColumn("short", short).join(alone, "short", "left").select(
+        "node", "bucket", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("common")), "members")
+
     def linked(pairs: DataFrame) -> DataFrame:
         left, right = sets.toDF("a", "left"), sets.toDF("b", "right")
         return stored(pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(_similar, "a binary, b binary"), "similar")
 
-    def pair(x: str, y: str) -> list:
-        return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
-
-    close = F.least("size", "other_size") >= SIMILARITY * F.greatest("size", "other_size")
-    links, checked, groups, turn = None, None, members.withColumn("component", F.col("node")), 0
-    while True:
-        order = F.xxhash64("node", "bucket", F.lit(turn))
-        pivots = groups.groupBy("bucket").agg(F.min_by(F.struct("node", "size", "component"), order).alias("p")).select(
-            "bucket", F.col("p.node").alias("other"), F.col("p.size").alias("other_size"), F.col("p.component").alias("other_component"))
-        pairs = groups.join(pivots, "bucket").filter(close & (F.col("component") != F.col("other_component"))).select(*pair("node", "other")).distinct()
-        if checked is not None:
-            pairs = pairs.join(checked, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "pairs")
-        found = linked(pairs)
-        checked = pairs if checked is None else checked.union(pairs)
-        links = found if links is None else links.union(found)
-        turn += 1
+    def regrouped(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """All components, and the members of the buckets that still hold several."""
         named = components(links)
-        groups = members.join(named, "node", "left").select("node", "size", "bucket", F.coalesce("component", "node").alias("component"))
-        open_buckets = groups.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y").select("bucket")
-        groups = stored(groups.join(open_buckets, "bucket"), "groups")
-        if found.isEmpty() or turn == 3:
-            break
-    other = groups.select("bucket", F.col("node").alias("other"), F.col("size").alias("other_size"), F.col("component").alias("other_component"))
-    rest = (groups.join(other, "bucket").filter(close & (F.col("component") < F.col("other_component"))).select(*pair("node", "other")).distinct()
-            .join(checked, ["a", "b"], "left_anti"))
-    last = linked(stored(rest, "pairs"))
-    if not last.isEmpty():
-        named = components(links.union(last))
+        groups = members.join(named, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        mixed = groups.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y").select("bucket")
+        return named, stored(groups.join(mixed, "bucket").select("bucket", "node", "size", "common", "component"), "groups")
+
+    # The shared shingles are at most the common ones of either text.
+    most = F.least("common", "other_common")
+    possible = most >= SIMILARITY * (F.col("size") + F.col("other_size") - most)
+    names = {x: f"other_{x}" for x in ("node", "size", "common", "component")}
+
+    def pairs_of(groups: DataFrame, others: DataFrame) -> DataFrame:
+        others = others.select("bucket", *(F.col(x).alias(y) for x, y in names.items()))
+        return groups.join(others, "bucket").filter(possible & (F.col("component") < F.col("other_component"))
+                                                    ).select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct()
+
+    alone = members.withColumn("component", F.col("node"))
+    centre = F.min_by(F.struct(*names), F.struct(-F.col("common") / F.col("size"), "node"))
+    centres = alone.groupBy("bucket").agg(centre.alias("p")).select("bucket", "p.*")
+    links = linked(pairs_of(alone, centres).union(pairs_of(centres, alone)).distinct())
+    named, groups = regrouped(links)
+    sized = groups.join(groups.groupBy("bucket").agg(F.count("*").alias("n")), "bucket")
+    small = sized.filter(F.col("n") <= SMALL_BUCKET)
+    large = in_blocks(sized.filter(F.col("n") > SMALL_BUCKET).join(sets, "node"), "bucket", "n", "node", BLOCK_TEXTS)
+    more = linked(pairs_of(small, small)).union(
+        stored(large.select("block", "node", "component", "items").mapInArrow(_links_in_blocks, "a binary, b binary"), "similar"))
+    if not more.isEmpty():
+        named = components(links.union(more))
     classed = sketched.join(named, "node", "left").withColumn("class", F.coalesce("component", "node"))
     least = classed.filter("class is not null").groupBy("class").agg(F.min("doc_id").alias("least"))
     return classed.join(least, "class", "left").select("doc_id", F.when(F.col("class").isNull(), F.col("doc_id")).otherwise(F.col("least")).alias("class_id"))

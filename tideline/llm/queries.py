@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tideline.llm import mixing, packing, token_counts, token_files
 from tideline.llm.near_copies import near_copy_classes
+from tideline.llm.vector_search import nearest
+from tideline.llm.vectors import link_vectors
 from tideline.session import scratch_dir
 from tideline.sources.tables import load
 
@@ -38,3 +40,14 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-copy class of every document."""
     return near_copy_classes(load(spark, data_dir, "documents"))
+
+
+def vector_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and components of all embeddings with a cosine of at least 0.95."""
+    return link_vectors(load(spark, data_dir, "embeddings"), cosine=0.95)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors, by integer inner product, of every 50th id."""
+    vectors = load(spark, data_dir, "embeddings")
+    return nearest(vectors.filter("vec_id % 50 = 0"), vectors, k=5, scale=256.0)

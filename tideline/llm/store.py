@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tideline.session import scratch_dir
 
@@ -39,3 +40,19 @@ def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterato
         rest.append(table.slice(cuts[-1]))
     if rest:
         yield pa.concat_tables(rest)
+
+
+def in_blocks(rows: DataFrame, key: str, members: str, node: str, most: int) -> DataFrame:
+    """Deal the rows of each ``key`` into blocks of at most about twice ``most`` rows in which all its pairs meet.
+
+    A key with more rows (their number is column ``members``) is cut into slices by the hash of ``node``, and every
+    two slices meet in a block of their own.  Adds ``block``, by which the rows come sorted, the row's ``slice``,
+    and ``halves``, which is true where only rows of different slices are to be compared.
+    """
+    slices = F.ceil(F.col(members) / most).cast("int")
+    cut = rows.withColumn("slices", slices).withColumn("slice", F.pmod(F.xxhash64(node, F.lit(7)), "slices").cast("int"))
+    dealt = cut.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    block = F.xxhash64(key, F.least("slice", "with"), F.greatest("slice", "with"))
+    # A slice's own block is dealt once; where two slices meet, only their cross pairs are new.
+    return (dealt.withColumn("block", block).withColumn("halves", F.col("slice") != F.col("with")).drop("slices", "with")
+            .repartition("block").sortWithinPartitions("block"))
