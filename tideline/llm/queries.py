@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tideline.llm import mixing, packing, token_counts, token_files
 from tideline.llm.near_copies import near_copy_classes
+from tideline.llm.repeats import remove_repeats
 from tideline.llm.vector_search import nearest
 from tideline.llm.vectors import link_vectors
 from tideline.session import scratch_dir
@@ -51,3 +52,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors, by integer inner product, of every 50th id."""
     vectors = load(spark, data_dir, "embeddings")
     return nearest(vectors.filter("vec_id % 50 = 0"), vectors, k=5, scale=256.0)
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without strings of 400 bytes that occur more than once."""
+    rows = remove_repeats(load(spark, data_dir, "documents").select("doc_id", "text"), length=400)
+    return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

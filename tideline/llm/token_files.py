@@ -218,10 +218,10 @@ def read_token_files(spark: SparkSession, uri: str) -> DataFrame:
                                                   slices(ids, counts[i:j], "<u4")], ["doc_id", "part", "before", "n_tokens", "ids"])
 
     blocks = spark.read.parquet(f"{uri}/blocks")
-    # One row for each written part, so this window is as short as the list of files.
+    # One row for each written part: the window and the broadcast are as short as the list of files.
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = (blocks.groupBy("part").agg(F.sum("n_tokens").alias("n"))
              .select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first")))
     id_type = blocks.schema["doc_id"].dataType.simpleString()
     return (blocks.mapInArrow(unpack, f"doc_id {id_type}, part int, before long, n_tokens long, ids binary")
-            .join(parts, "part").select("doc_id", (F.col("first") + F.col("before")).alias("start"), "n_tokens", "ids"))
+            .join(F.broadcast(parts), "part").select("doc_id", (F.col("first") + F.col("before")).alias("start"), "n_tokens", "ids"))

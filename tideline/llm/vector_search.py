@@ -13,7 +13,7 @@ from tideline.llm.store import stored
 from tideline.llm.vectors import matrix
 
 # Vectors to a packed row, and queries to a packed row.
-PACK_VECTORS, PACK_QUERIES = 4096, 512
+PACK_VECTORS, PACK_QUERIES = 4096, 256
 SEGMENTS = (1, 4, 16)
 
 
