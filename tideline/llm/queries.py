@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.llm import mixing, packing, token_counts, token_files
+from tideline.llm.licenses import scan_licenses
 from tideline.llm.near_copies import near_copy_classes
 from tideline.llm.repeats import remove_repeats
+from tideline.llm.toxicity import held_out, learn_grammar, score_toxicity
 from tideline.llm.vector_search import nearest
 from tideline.llm.vectors import link_vectors
 from tideline.session import scratch_dir
@@ -58,3 +60,15 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of every document without strings of 400 bytes that occur more than once."""
     rows = remove_repeats(load(spark, data_dir, "documents").select("doc_id", "text"), length=400)
     return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, from a grammar fitted on four fifths of the labels."""
+    docs = load(spark, data_dir, "documents").select("doc_id", "text")
+    scored = score_toxicity(docs, learn_grammar(docs, load(spark, data_dir, "labels")))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence that each document names, if any."""
+    return scan_licenses(load(spark, data_dir, "documents"))
