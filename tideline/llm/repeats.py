@@ -182,7 +182,7 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     small, large = texts.filter(F.col("different") <= SORTED_TEXTS), texts.filter(F.col("different") > SORTED_TEXTS)
     ordered = small.repartition("gram").sortWithinPartitions("gram").select("gram", "around", "at", "data") \
         .mapInArrow(reach, "gram long, around long, left long, right long")
-    opened = stored(large.mapInArrow(windows, "gram long, around long, left long, window binary"), "windows")
+    opened = stored(large.repartition("gram", "around").mapInArrow(windows, "gram long, around long, left long, window binary"), "windows")
     again = opened.groupBy("window").agg(F.min("around").alias("x"), F.max("around").alias("y")).filter("x <> y").select("window")
     counted = opened.join(again, "window").groupBy("gram", "around").agg(F.max("left").alias("left"), (length - F.min("left")).alias("right"))
     whole = distinct.filter("n > 1").select("gram", "around", F.lit(1 << 40).alias("left"), F.lit(1 << 40).alias("right"))
