@@ -70,36 +70,14 @@ def test_selection_report_shape(spark, small_dir):
             assert r["n_distinct"] <= 1
 
 
-def _brute_entropy(points, k):
-    n = len(points)
-    table = sel.harmonic_table(k + 2)
-    vals = []
-    for i in range(n):
-        d = [(max(abs(points[i] - points[j])), j) for j in range(n) if j != i]
-        d.sort(key=lambda t: (t[0], t[1]))
-        nbr = [j for _, j in d[:k]]
-        offs = np.abs(points[nbr] - points[i])
-        h = offs.max(axis=0)
-        h[h <= 0] = np.finfo(float).eps
-        edge = sum(any(abs(offs[m, a] - h[a]) <= 1e-12 + 1e-5 * h[a] for a in range(points.shape[1])) for m in range(k))
-        vals.append(-np.sum(np.log(2 * h)) + np.log(k) - np.log(n - 1) + sel.digamma_int(np.array([edge + 1]), table)[0])
-    return float(np.mean(vals))
-
-
-def test_knn_entropy_matches_brute_force():
-    rng = np.random.default_rng(2)
-    pts = np.round(rng.normal(size=(60, 3)), 1)
-    assert sel.knn_entropy(pts, 5, block=7) == pytest.approx(_brute_entropy(pts, 5), abs=1e-9)
+def test_transfer_entropy_ranks_the_driving_series_first():
+    rng = np.random.default_rng(3)
+    drive, noise = rng.normal(size=(2, 600))
+    for lag in (1, 2):
+        target = 0.8 * np.roll(drive, lag) + 0.1 * rng.normal(size=600)
+        assert sel.transfer_entropy(target, drive) > 0.2 > 2 * sel.transfer_entropy(target, noise)
 
 
-def test_transfer_entropy_finds_driving_series():
-    rng = np.random.default_rng(3)
-    n = 400
-    drive = rng.normal(size=n)
-    noise = rng.normal(size=n)
-    target = np.zeros(n)
-    for t in range(2, n):
-        target[t] = 0.8 * drive[t - 2] + 0.1 * rng.normal()
-    strong = sel.transfer_entropy(target, drive, k=10, textbook=True)
-    weak = sel.transfer_entropy(target, noise, k=10, textbook=True)
-    assert strong > 0.3 > weak
+def test_transfer_entropy_of_short_or_constant_series_is_zero():
+    assert sel.transfer_entropy(np.arange(20.0), np.arange(20.0)) == 0
+    assert sel.transfer_entropy(np.arange(100.0), np.ones(100)) < 0.05

@@ -21,6 +21,8 @@ def test_read_table_by_suffix(spark, tmp_path):
         assert sorted((r["k"], r["v"]) for r in back.collect()) == [(1, "a"), (2, None)]
     (tmp_path / "rows.json").write_text(json.dumps([{"k": 1}, {"k": 2}]))
     assert read_table(spark, str(tmp_path / "rows.json")).count() == 2
+    (tmp_path / "lines.json").write_text('{"k": 1}\n\n{"k": 2}\n{"k": 3}\n')
+    assert read_table(spark, str(tmp_path / "lines.json")).agg(F.sum("k")).first()[0] == 6
     (tmp_path / "one.json").write_text(json.dumps({"k": 7}))
     assert read_table(spark, str(tmp_path / "one.json")).first()["k"] == 7
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,11 +30,20 @@ def load(spark: SparkSession, data_dir: str, name: str, file_order: bool = False
     return df
 
 
+def _has_json_lines(spark: SparkSession, uri: str) -> bool:
+    """Whether the first line with text is a whole JSON object, as in JSON Lines."""
+    line = spark.read.text(uri).filter(F.length(F.trim("value")) > 0).first()
+    try:
+        return line is not None and isinstance(json.loads(line[0]), dict)
+    except ValueError:
+        return False
+
+
 def read_table(spark: SparkSession, uri: str, schema=None) -> DataFrame:
     """Read a file or folder by its suffix: Parquet, CSV with a header, or JSON.
 
     A JSON file may hold one object per line or one document (a list of rows or
-    a single object), so it is read as multi-line.  ``s3://`` becomes ``s3a://``.
+    a single object); its first line tells which.  ``s3://`` becomes ``s3a://``.
     Any other suffix is an error.
     """
     if uri.startswith("s3://"):
@@ -44,10 +55,7 @@ def read_table(spark: SparkSession, uri: str, schema=None) -> DataFrame:
     if lower.endswith(".csv"):
         return reader.option("header", "true").option("inferSchema", schema is None).csv(uri)
     if lower.endswith(".json"):
-        try:
-            return reader.option("multiLine", "true").json(uri)
-        except Exception:
-            return reader.json(uri)
+        return reader.option("multiLine", not _has_json_lines(spark, uri)).json(uri)
     raise ValueError(f"unsupported table suffix: {uri}")
 
 
