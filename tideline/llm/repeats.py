@@ -187,9 +187,12 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     counted = opened.join(again, "window").groupBy("gram", "around").agg(F.max("left").alias("left"), (length - F.min("left")).alias("right"))
     whole = distinct.filter("n > 1").select("gram", "around", F.lit(1 << 40).alias("left"), F.lit(1 << 40).alias("right"))
     cover = whole.union(ordered).union(counted).groupBy("gram", "around").agg(F.max("left").alias("left"), F.max("right").alias("right"))
-    spans = found.join(cover, ["gram", "around"]).select(
+    # Less than 1000 keys can each hold a thousandth of all anchors, so these may be broadcast; they recur as a whole.
+    hot = F.broadcast(distinct.filter((F.col("n") > 1) & (F.col("n") > found.count() / 1000)).select("gram", "around"))
+    spans = found.join(hot, ["gram", "around"], "left_anti").join(cover, ["gram", "around"]).select(
         "doc_id", "text_hash", F.greatest("first", F.col("place") - F.col("left")).alias("start"),
         F.least(F.col("last") + length, F.col("place") + F.col("right")).alias("end"))
+    spans = spans.union(found.join(hot, ["gram", "around"], "left_semi").select("doc_id", "text_hash", "first", F.col("last") + length))
     return spans.distinct().groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
