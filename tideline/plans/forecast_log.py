@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tideline.functions.dates import utc_day, utc_instant
 from tideline.functions.metrics import liquidity_profit, regression_aggs
-from tideline.operators.actuals import upsert_actuals
+from tideline.operators.actuals import merged_log, upsert_actuals
 from tideline.operators.drift import BASELINE, CURRENT, category_shares, ks_test, psi
 from tideline.operators.payload_checks import parse_payload, payload_day, payload_errors
 from tideline.operators.quantiles import quantile_table
@@ -51,8 +51,8 @@ def upsert_actuals_into_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_upsert_actuals_into_log(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write the merged log partitioned by log day; rows without a match keep their values."""
-    merged = attached_log(spark, data_dir, keep=["log_date"])
+    """Write the merged log with all its columns, partitioned by log day; rows without a match keep their values."""
+    merged = merged_log(unique_log(spark, data_dir), load(spark, data_dir, "forecast_actuals"))
     write_table(merged, f"{out_dir}/log", partition_by=["log_date"])
     return spark.read.parquet(f"{out_dir}/log")
 

@@ -59,9 +59,14 @@ def read_table(spark: SparkSession, uri: str, schema=None) -> DataFrame:
     raise ValueError(f"unsupported table suffix: {uri}")
 
 
-def write_table(df: DataFrame, uri: str, partition_by: list[str] | None = None) -> None:
-    """Overwrite ``uri`` with ``df`` as Parquet or CSV (chosen by suffix)."""
+def write_table(df: DataFrame, uri: str, partition_by: list[str] | None = None, whole: bool = False) -> None:
+    """Overwrite ``uri`` with ``df`` as Parquet or CSV (chosen by suffix).
+
+    ``whole`` also removes stored partitions that ``df`` has no rows for, whatever the session's overwrite mode.
+    """
     writer = df.write.mode("overwrite")
+    if whole:
+        writer = writer.option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if uri.lower().rstrip("/").endswith(".csv"):

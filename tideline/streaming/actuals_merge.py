@@ -17,8 +17,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tideline.functions.dates import utc_day
-from tideline.operators.actuals import upsert_actuals
-from tideline.streaming.sinks import overwrite_partitions, write_batch
+from tideline.operators.actuals import merged_log
+from tideline.streaming.sinks import overwrite_partitions, table_exists, write_batch
 
 STATE_SCHEMA = T.StructType([T.StructField("loaded_at", T.StringType()), T.StructField("actual", T.DoubleType()),
                              T.StructField("has_actual", T.BooleanType())])
@@ -53,10 +53,6 @@ def kept_changes(key, batches, state):
                        columns=[f.name for f in CHANGE_SCHEMA.fields])
 
 
-def _merged(log: DataFrame, kept: DataFrame) -> DataFrame:
-    return upsert_actuals(log, kept, keep=["log_date"])
-
-
 def make_sink(log: DataFrame, out_dir: str):
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -71,22 +67,22 @@ def make_sink(log: DataFrame, out_dir: str):
         if not days:
             return
         kept = spark.read.parquet(f"{out_dir}/kept").drop("batch_id")
-        merged = _merged(log.filter(F.col("log_date").isin(days)), kept)
+        merged = merged_log(log.filter(F.col("log_date").isin(days)), kept)
         overwrite_partitions(merged, f"{out_dir}/log", "log_date")
     return sink
 
 
 def start_actuals_stream(spark: SparkSession, log: DataFrame, source_dir: str, schema: T.StructType, out_dir: str,
-                         checkpoint_dir: str, max_files_per_trigger: int = 1, available_now: bool = True,
-                         initialise: bool = True):
+                         checkpoint_dir: str, max_files_per_trigger: int = 1, available_now: bool = True):
     """Start merging actuals arriving in ``source_dir`` into ``log`` (one row per prediction id).
 
-    With ``initialise`` the merged log is first written from the log alone, so
-    rows never matched keep their own values.
+    Every start first writes the merged log from the log and the actuals kept
+    by earlier runs.  So rows never matched keep their own values, rows logged
+    since the last run appear, and a restart loses nothing.
     """
-    if initialise:
-        empty = spark.createDataFrame([], CHANGE_SCHEMA)
-        overwrite_partitions(_merged(log, empty), f"{out_dir}/log", "log_date")
+    kept = f"{out_dir}/kept"
+    earlier = spark.read.parquet(kept).drop("batch_id") if table_exists(spark, kept) else spark.createDataFrame([], CHANGE_SCHEMA)
+    overwrite_partitions(merged_log(log, earlier), f"{out_dir}/log", "log_date")
     actuals = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
     match = F.when(F.col("prediction_id").isNotNull(), F.concat(F.lit("id\x1f"), F.col("prediction_id"))).otherwise(
         F.concat_ws("\x1f", F.lit("day"), F.col("series_code"), F.col("obs_date").cast("string")))
