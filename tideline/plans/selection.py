@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tideline.operators.correlation import pair_correlations
@@ -40,15 +40,21 @@ def profile_rows(table: DataFrame, validation_size: float = 0.2) -> DataFrame:
 
 
 def selection_report(table: DataFrame, always_keep: list[str] | None = None,
-                     max_missing: float = MAX_MISSING, max_corr: float = MAX_CORRELATION) -> DataFrame:
+                     max_missing: float = MAX_MISSING, max_corr: float = MAX_CORRELATION,
+                     information: DataFrame | None = None, max_features: int | None = None) -> DataFrame:
     """Scores and drop reason of every candidate feature, per portfolio.
 
     Missing share and distinct count come from one long aggregate, the target
     and pairwise correlations from co-moment matrices, and the greedy pruning
-    from a per-portfolio fold over the pairs above the threshold.
+    from a per-portfolio fold over the pairs above the threshold.  Correlations
+    use the rows where both values are known.
+
+    ``score`` is the target correlation scaled to 0-1 per portfolio; given
+    ``information`` (mutual information ``mi`` per portfolio and feature), it
+    is the mean of both scaled values.  With ``max_features`` the features
+    left after pruning are cut to the best by score, ties by position, and
+    ``always_keep`` stays in any case; the others go as ``low_score``.
     """
-    if table.filter(F.col(TARGET).isNull()).limit(1).count() > 0:
-        raise ValueError("the target has null values; selection needs a known target on every row")
     feats = feature_columns(table)
     keep = set(always_keep or [])
     rows = profile_rows(table)
@@ -75,33 +81,43 @@ def selection_report(table: DataFrame, always_keep: list[str] | None = None,
     reason = F.coalesce(F.col("_early"), F.when(F.col("_pruned"), F.lit("high_correlation")))
     out = out.withColumn("drop_reason", reason).withColumn("kept", F.col("drop_reason").isNull())
     out = minmax_score(out, KEYS, "target_corr")
+    if information is not None:
+        out = minmax_score(out.join(information.select(*KEYS, "feature", "mi"), KEYS + ["feature"], "left"), KEYS, "mi", "_mi")
+        out = out.withColumn("score", (F.col("score") + F.col("_mi")) / 2)
+    if max_features is not None:
+        rank = F.row_number().over(Window.partitionBy(*KEYS, "kept").orderBy(F.desc("score"), "position"))
+        out = out.withColumn("_rank", rank)
+        low = F.col("kept") & ~protect & (F.col("_rank") > max_features)
+        out = out.withColumn("drop_reason", F.when(low, "low_score").otherwise(F.col("drop_reason")))
+        out = out.withColumn("kept", F.col("drop_reason").isNull())
     return out.select(*KEYS, "feature", F.col("position").cast("int"), "missing_rate", "n_distinct", "target_corr",
                       "kept", "drop_reason", "score")
 
 
 def select_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per portfolio and candidate feature: profile, target correlation, kept flag and drop reason.
+    """Per portfolio and candidate feature: profile, target correlation, kept flag and drop reason."""
+    return selection_report(build_feature_table(spark, data_dir))
 
-    Rows with an unknown balance cannot be scored against the target, so the
-    job selects on the feature rows with a known balance.
-    """
-    table = build_feature_table(spark, data_dir).filter(F.col(TARGET).isNotNull())
-    return selection_report(table)
+
+def selected_table(table: DataFrame, report: DataFrame) -> DataFrame:
+    """Portfolio, date, features and balance; a feature is null where its portfolio dropped it, and gone if all did."""
+    kept = report.filter("kept").groupBy(*KEYS).agg(F.collect_set("feature").alias("_kept"))
+    anywhere = {r["feature"] for r in report.filter("kept").select("feature").distinct().collect()}
+    features = [F.when(F.array_contains("_kept", F.lit(c)), F.col(f"`{c}`")).alias(c)
+                for c in feature_columns(table) if c in anywhere]
+    return table.join(kept, KEYS, "left").select(*KEYS, DATE, *features, TARGET)
 
 
 def run_select_features_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write the report, the selector state and the selected table (kept features only)."""
-    table = build_feature_table(spark, data_dir).filter(F.col(TARGET).isNotNull())
+    """Write the report, the selector state and the selected table; rows without a balance are set apart."""
+    table = build_feature_table(spark, data_dir).checkpoint()
     report = selection_report(table)
     report.write.mode("overwrite").parquet(f"{out_dir}/report.parquet")
     stored = spark.read.parquet(f"{out_dir}/report.parquet")
-    kept = stored.filter("kept").select(*KEYS, "feature")
-    feats = feature_columns(table)
-    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(f"`{c}`").cast("double").alias("value"))
-                                for c in feats]))
-    long = table.select(*KEYS, DATE, TARGET, cells.alias("c")).select(*KEYS, DATE, TARGET, "c.feature", "c.value")
-    long.join(kept, KEYS + ["feature"]).write.mode("overwrite").parquet(f"{out_dir}/selected.parquet")
-    settings = {"max_missing": MAX_MISSING, "max_correlation": MAX_CORRELATION, "candidates": feats}
+    known = F.col(TARGET).isNotNull()
+    selected_table(table.filter(known), stored).write.mode("overwrite").parquet(f"{out_dir}/selected.parquet")
+    table.filter(~known).withColumn("reason", F.lit("null_target")).write.mode("overwrite").parquet(f"{out_dir}/set_apart.parquet")
+    settings = {"max_missing": MAX_MISSING, "max_correlation": MAX_CORRELATION, "candidates": feature_columns(table)}
     spark.createDataFrame([(json.dumps(settings),)], "value string").coalesce(1).write.mode("overwrite").text(
         f"{out_dir}/selector")
     return stored
