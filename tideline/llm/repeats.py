@@ -188,11 +188,24 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     whole = distinct.filter("n > 1").select("gram", "around", F.lit(1 << 40).alias("left"), F.lit(1 << 40).alias("right"))
     cover = whole.union(ordered).union(counted).groupBy("gram", "around").agg(F.max("left").alias("left"), F.max("right").alias("right"))
     # Less than 1000 keys can each hold a thousandth of all anchors, so these may be broadcast; they recur as a whole.
-    hot = F.broadcast(distinct.filter((F.col("n") > 1) & (F.col("n") > found.count() / 1000)).select("gram", "around"))
-    spans = found.join(hot, ["gram", "around"], "left_anti").join(cover, ["gram", "around"]).select(
+    hot = distinct.filter((F.col("n") > 1) & (F.col("n") > found.count() / 1000)).select("gram", "around").collect()
+    frequent = set(map(tuple, hot))
+
+    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = batch.filter(pa.array([k in frequent for k in zip(batch["gram"].to_pylist(), batch["around"].to_pylist())], pa.bool_()))
+            text, start, end = own["text_hash"].to_numpy(), own["first"].to_numpy(), own["last"].to_numpy() + length
+            # Anchors come in the order of their text, so one that does not start later belongs to another row.
+            new = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (start[1:] <= start[:-1]) | (start[1:] > end[:-1]))[:len(own)])
+            stop = np.append(new[1:], len(own))[:len(new)] - 1
+            yield pa.RecordBatch.from_arrays([own["doc_id"].take(pa.array(new)), pa.array(text[new]), pa.array(start[new]), pa.array(end[stop])],
+                                             ["doc_id", "text_hash", "start", "end"])
+
+    known = F.broadcast(docs.sparkSession.createDataFrame(hot, "gram long, around long"))
+    spans = found.join(known, ["gram", "around"], "left_anti").join(cover, ["gram", "around"]).select(
         "doc_id", "text_hash", F.greatest("first", F.col("place") - F.col("left")).alias("start"),
         F.least(F.col("last") + length, F.col("place") + F.col("right")).alias("end"))
-    spans = spans.union(found.join(hot, ["gram", "around"], "left_semi").select("doc_id", "text_hash", "first", F.col("last") + length))
+    spans = spans.union(found.mapInArrow(passages, f"doc_id {id_type}, text_hash long, start long, end long"))
     return spans.distinct().groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
