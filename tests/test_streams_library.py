@@ -3,12 +3,16 @@ and a replaced model is picked up by later batches."""
 
 from __future__ import annotations
 
+import datetime as dt
+import math
 import os
+import random
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
+from tideline.streaming import change_points, daily_monitor
 from tideline.streaming.score_and_log import save_scoring_model, start_score_and_log_stream
 
 
@@ -67,3 +71,44 @@ def test_forecast_stream_matches_batch_features(spark, small_dir, tmp_path):
     got = {(r["portfolio_code"], r["date"]): r["prediction"] for r in streamed.collect()}
     want = {(r["portfolio_code"], r["date"]): r["prediction"] for r in batch.collect()}
     assert got.keys() == want.keys() and all(abs(got[k] - want[k]) < 1e-6 * max(1, abs(want[k])) for k in want)
+
+
+def _log(spark, rows):
+    return spark.createDataFrame([(s, f"{s}-{d}-{n}", dt.datetime(2024, 10, d, 12, n), float(x), dt.date(2024, 10, d)) for s, d, n, x in rows],
+                                 "series_code string, prediction_id string, created_at timestamp, prediction double, log_date date")
+
+
+def test_late_rows_count_after_a_restart(spark, tmp_path):
+    """Rows ten days late, in a second run of each stream, end in the tables that one run over all rows gives."""
+    rng = random.Random(3)
+    rows = [(s, d, n, rng.gauss(0, 1) + 5 * (d > 12)) for s in "ab" for d in range(1, 21) for n in range(4)]
+    late = [r for r in rows if r[1] == 8 and r[2] > 1]
+    first, second = _log(spark, [r for r in rows if r not in late]), _log(spark, [*late, rows[-1]])
+    sigmas = spark.createDataFrame([("a", 0.5)], "series_code string, sigma double")
+    edges = spark.createDataFrame([("a", [-1.0, 0.0, 1.0])], "series_code string, edges array<double>")
+    for start, read, static in ((change_points.start_change_point_stream, change_points.read_alarms, sigmas),
+                                (daily_monitor.start_daily_monitor_stream, daily_monitor.read_daily_monitor, edges)):
+        work = tmp_path / start.__name__
+        for part in (first, second):
+            part.coalesce(1).write.mode("append").parquet(str(work / "source"))
+            start(spark, str(work / "source"), part.schema, static, str(work / "out"), str(work / "ckpt")).awaitTermination()
+        _log(spark, rows).coalesce(1).write.parquet(str(work / "whole"))
+        start(spark, str(work / "whole"), first.schema, static, str(work / "out2"), str(work / "ckpt2")).awaitTermination()
+        got, want = (sorted(map(str, read(spark, str(work / out)).collect())) for out in ("out", "out2"))
+        assert got == want and len(got) in (len(rows), 40)
+
+
+def test_alarms_equal_a_plain_recursion(spark, tmp_path):
+    rng = random.Random(4)
+    rows = [("a", d, n, rng.gauss(0, 1) + 5 * (d > 12)) for d in range(1, 21) for n in range(4)]
+    _log(spark, rows).write.parquet(str(tmp_path / "source"))
+    sigmas = spark.createDataFrame([("a", 0.5)], "series_code string, sigma double")
+    change_points.start_change_point_stream(spark, str(tmp_path / "source"), _log(spark, rows[:1]).schema, sigmas,
+                                            str(tmp_path / "out"), str(tmp_path / "ckpt")).awaitTermination()
+    got = change_points.read_alarms(spark, str(tmp_path / "out")).orderBy("created_at").collect()
+    sm = wm = sv = wv = r = 0.0
+    for row, (_, _, _, x) in zip(got, rows, strict=True):
+        u = (x - (sm / wm if wm else 0)) ** 2
+        r = min(1e6, (1 + r) * math.exp(min(700, 0.5 * (u - (sv / wv if wv else 1) - 0.25))))
+        sm, wm, sv, wv = 0.95 * sm + x, 0.95 * wm + 1, 0.95 * sv + u, 0.95 * wv + 1
+        assert math.isclose(row.statistic, r, rel_tol=1e-9) and row.state == (r > 2)

@@ -1,38 +1,27 @@
 """Shiryaev-Roberts alarms per series, fed by a stream of logged predictions.
 
-Rows must be processed in time order even when some arrive late.  State per
-series holds the detector state at the last finalised row and a buffer of the
-rows inside the lateness horizon.  Each batch merges its rows into the buffer,
-recomputes the buffer from the finalised state, and emits every row from the
-earliest insertion onward (later rows' values may change); the sink upserts
-them by prediction id.  Rows older than the horizon behind the newest time
-seen are finalised and leave the buffer, so state stays bounded by the rows
-of one horizon.
+The detector takes rows in time order, but they may arrive late by any span.  Every micro-batch stores its rows by
+UTC day, then recomputes all days from its earliest one on: each series starts with the detector state stored for its
+last day before, and its rows pass through in order, one at a time.  Alarms and end-of-day states are replaced day
+by day, so a replayed batch or a restarted stream ends with the same tables.  Usual batches touch the last few days.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tideline.functions.dates import utc_day
 from tideline.operators.detectors import ALPHA, BETA, CEILING, REGIME_ALARMS, REGIME_WINDOW, THRESHOLD
-from tideline.streaming.sinks import merge_partitions, table_exists
+from tideline.streaming.sinks import overwrite_partitions, table_exists, write_batch
 
-HORIZON_SECONDS = 4 * 24 * 3600
-
-STATE_SCHEMA = T.StructType([
-    T.StructField("sm", T.DoubleType()), T.StructField("wm", T.DoubleType()), T.StructField("sv", T.DoubleType()),
-    T.StructField("wv", T.DoubleType()), T.StructField("r", T.DoubleType()),
-    T.StructField("recent", T.ArrayType(T.IntegerType())), T.StructField("final_key", T.StringType()),
-    T.StructField("max_seen", T.LongType()), T.StructField("buf_key", T.ArrayType(T.StringType())),
-    T.StructField("buf_id", T.ArrayType(T.StringType())), T.StructField("buf_ts", T.ArrayType(T.LongType())),
-    T.StructField("buf_x", T.ArrayType(T.DoubleType()))])
+STATE = "sm double, wm double, sv double, wv double, r double, recent array<int>"
+STATE_COLUMNS = ["sm", "wm", "sv", "wv", "r", "recent"]
 OUT_SCHEMA = T.StructType([
     T.StructField("series_code", T.StringType()), T.StructField("prediction_id", T.StringType()),
     T.StructField("created_at", T.TimestampType()), T.StructField("statistic", T.DoubleType()),
@@ -54,81 +43,63 @@ def _step(snap, x: float, sigma: float):
     return snap, r, state, regime
 
 
-def alarm_updates(key, batches, state):
-    series = key[0]
-    if state.exists:
-        s = state.get
-        snap = (s[0], s[1], s[2], s[3], s[4], list(s[5]))
-        final_key, max_seen = s[6], s[7]
-        buf = list(zip(s[8], s[9], s[10], s[11]))
-    else:
-        snap, final_key, max_seen, buf = (0.0, 0.0, 0.0, 0.0, 0.0, []), "", None, []
-    sigma = 1.0
-    seen = {b[1] for b in buf}
-    fresh = []
+def detect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pass rows, sorted by series and time, through the detector; each comes out with the state after it."""
+    series, snap = object(), None
     for pdf in batches:
+        out = []
         for row in pdf.itertuples(index=False):
-            sigma = float(row.sigma)
-            if row.order_key <= final_key or row.prediction_id in seen:
-                continue
-            seen.add(row.prediction_id)
-            fresh.append((row.order_key, row.prediction_id, int(row.ts_micros), float(row.prediction)))
-    if not fresh:
-        return
-    first_new = min(f[0] for f in fresh)
-    buf = sorted(buf + fresh)
-    out = []
-    cur = snap
-    snaps = []
-    for k, pid, ts, x in buf:
-        cur, r, st, reg = _step(cur, x, sigma)
-        snaps.append(cur)
-        if k >= first_new:
-            out.append((series, pid, pd.Timestamp(ts, unit="us", tz="UTC"), r, st, reg))
-    max_seen = max([max_seen or 0] + [f[2] for f in fresh])
-    cutoff = max_seen - HORIZON_SECONDS * 1_000_000
-    done = [i for i, b in enumerate(buf) if b[2] < cutoff]
-    if done:
-        last = done[-1]
-        snap = snaps[last]
-        final_key = buf[last][0]
-        buf = buf[last + 1:]
-    state.update((snap[0], snap[1], snap[2], snap[3], snap[4], list(snap[5]), final_key, int(max_seen),
-                  [b[0] for b in buf], [b[1] for b in buf], [b[2] for b in buf], [b[3] for b in buf]))
-    yield pd.DataFrame(out, columns=[f.name for f in OUT_SCHEMA.fields])
-
-
-def make_sink(out_dir: str):
-    state = {"exists": False}
+            if row.series_code != series:
+                series = row.series_code
+                snap = (0.0, 0.0, 0.0, 0.0, 0.0, []) if row.recent is None else (row.sm, row.wm, row.sv, row.wv, row.r, list(row.recent))
+            snap, r, state, regime = _step(snap, row.prediction, row.sigma)
+            out.append((series, row.prediction_id, row.created_at, r, state, regime, row.day, *snap))
+        yield pd.DataFrame(out, columns=[*OUT_SCHEMA.names, "day", *STATE_COLUMNS])
+
 
+def make_sink(sigmas: DataFrame, out_dir: str):
+    """Store a batch's rows and recompute the alarms from its earliest day on."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("day", utc_day("created_at"))
-        if rows.isEmpty():
-            return
-        path = f"{out_dir}/alarms"
-        merge_partitions(rows, path, ["prediction_id"], "day", state["exists"] or table_exists(batch.sparkSession, path))
-        state["exists"] = True
+        spark = batch.sparkSession
+        rows = batch.select("series_code", "prediction_id", "created_at", "prediction", utc_day("created_at").alias("day")).persist()
+        first = rows.agg(F.min("day")).first()[0]
+        if first is not None:
+            write_batch(rows, f"{out_dir}/rows", batch_id, partition_by=["day"])
+            recompute(spark, sigmas, out_dir, first)
+        rows.unpersist()
     return sink
 
 
+def recompute(spark: SparkSession, sigmas: DataFrame, out_dir: str, first) -> None:
+    """Replace alarms and end-of-day states of all days from ``first`` on."""
+    alarms, states = f"{out_dir}/alarms", f"{out_dir}/states"
+    rows = spark.read.parquet(f"{out_dir}/rows").filter(F.col("day") >= first).dropDuplicates(["prediction_id"])
+    if table_exists(spark, states):
+        before = spark.read.parquet(states).filter(F.col("day") < first)
+        start = before.groupBy(F.col("series_code").alias("_series")).agg(F.max_by(F.struct(*STATE_COLUMNS), "day").alias("s")).select("_series", "s.*")
+    else:
+        start = spark.createDataFrame([], f"_series string, {STATE}")
+    ready = (rows.join(sigmas, "series_code", "left").join(start, F.col("series_code").eqNullSafe(F.col("_series")), "left")
+             .select("series_code", "prediction_id", "created_at", "prediction", "day", F.coalesce("sigma", F.lit(1.0)).alias("sigma"), *STATE_COLUMNS)
+             .repartition("series_code").sortWithinPartitions("series_code", "created_at", "prediction_id"))
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in OUT_SCHEMA)
+    overwrite_partitions(ready.mapInPandas(detect, f"{kinds}, day date, {STATE}"), alarms, "day")
+    ends = spark.read.parquet(alarms).filter(F.col("day") >= first).groupBy("series_code", "day").agg(
+        F.max_by(F.struct(*STATE_COLUMNS), F.struct("created_at", "prediction_id")).alias("s"))
+    overwrite_partitions(ends.select("series_code", "s.*", "day"), states, "day")
+
+
 def start_change_point_stream(spark: SparkSession, source_dir: str, schema: T.StructType, sigmas: DataFrame,
                               out_dir: str, checkpoint_dir: str, max_files_per_trigger: int = 1,
                               available_now: bool = True):
     """Start the detector over log files arriving in ``source_dir``.
 
     ``sigmas`` is a small static table ``(series_code, sigma)``; series absent
-    from it use sigma 1.
+    from it use sigma 1.  Rows without a prediction or a time have no place in the sequence.
     """
     log = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
-    ts = F.unix_micros(F.col("created_at"))
-    key = F.concat(F.lpad(ts.cast("string"), 20, "0"), F.lit("\x1f"), F.col("prediction_id"))
-    rows = (log.filter(F.col("prediction").isNotNull())
-            .join(sigmas, "series_code", "left")
-            .select("series_code", "prediction_id", "prediction", ts.alias("ts_micros"), key.alias("order_key"),
-                    F.coalesce(F.col("sigma"), F.lit(1.0)).alias("sigma")))
-    updates = rows.groupBy("series_code").applyInPandasWithState(
-        alarm_updates, OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    writer = updates.writeStream.foreachBatch(make_sink(out_dir)).option("checkpointLocation", checkpoint_dir)
+    rows = log.filter(F.col("prediction").isNotNull() & F.col("created_at").isNotNull())
+    writer = rows.writeStream.foreachBatch(make_sink(sigmas, out_dir)).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 

@@ -1,10 +1,8 @@
 """Daily per-series prediction statistics kept current as the log streams in.
 
-Bin edges are fixed per series from the baseline (a small static table joined
-to the stream).  Retried writes are dropped by prediction id within the
-watermark; rows may be up to three days late, and the watermark allows four.
-Daily windows are aggregated with Spark's state store in update mode, and the
-sink upserts changed (series, day) rows into a table partitioned by day.
+Bin edges are fixed per series from the baseline (a small static table).  Every micro-batch stores its rows by log day
+and recomputes the days it touches from all rows stored for them, so rows count however late they arrive, and
+retried writes count once.
 """
 
 from __future__ import annotations
@@ -15,9 +13,8 @@ from pyspark.sql import types as T
 
 from tideline.operators.drift import bin_index
 from tideline.operators.quantiles import even_levels, quantile_table
-from tideline.streaming.sinks import merge_partitions, table_exists
+from tideline.streaming.sinks import overwrite_partitions, write_batch
 
-LATENESS = "4 days"
 MAX_BINS = 10
 
 
@@ -61,17 +58,18 @@ def batch_daily_monitor(log: DataFrame, edges: DataFrame) -> DataFrame:
     return finish(agg)
 
 
-def make_sink(out_dir: str):
-    seen = {"exists": False}
-
+def make_sink(edges: DataFrame, out_dir: str):
+    """Store a batch's rows and replace the statistics of the days it touches."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        path = f"{out_dir}/daily"
-        rows = finish(batch.withColumn("log_date", F.to_date(F.col("window.start"))).drop("window"))
-        merge_partitions(rows, path, ["series_code", "log_date"], "log_date",
-                         seen["exists"] or table_exists(batch.sparkSession, path))
-        seen["exists"] = True
+        rows = batch.select("series_code", "prediction_id", "prediction", "log_date").persist()
+        days = [r.log_date for r in rows.select("log_date").distinct().collect()]
+        if days:
+            write_batch(rows, f"{out_dir}/rows", batch_id, partition_by=["log_date"])
+            touched = F.col("log_date").isin([d for d in days if d])
+            touched = touched | F.col("log_date").isNull() if None in days else touched
+            stored = batch.sparkSession.read.parquet(f"{out_dir}/rows").filter(touched)
+            overwrite_partitions(batch_daily_monitor(stored, edges), f"{out_dir}/daily", "log_date")
+        rows.unpersist()
     return sink
 
 
@@ -79,14 +77,8 @@ def start_daily_monitor_stream(spark: SparkSession, source_dir: str, schema: T.S
                                out_dir: str, checkpoint_dir: str, max_files_per_trigger: int = 1,
                                available_now: bool = True):
     """Start the monitor over log files arriving in ``source_dir``."""
-    log = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
-           .withWatermark("created_at", LATENESS)
-           .dropDuplicatesWithinWatermark(["prediction_id"]))
-    rows = with_bins(log, edges)
-    agg = rows.groupBy("series_code", F.window(F.to_utc_timestamp("created_at", F.current_timezone()), "1 day")
-                       .alias("window")).agg(*daily_statistics())
-    writer = (agg.writeStream.outputMode("update").foreachBatch(make_sink(out_dir))
-              .option("checkpointLocation", checkpoint_dir))
+    log = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
+    writer = log.writeStream.foreachBatch(make_sink(edges, out_dir)).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
