@@ -141,3 +141,14 @@ def test_license_notices(spark):
     made = [(1, "Some words.\nReleased under the MIT License.\nMore words"), (2, "The license of a driver"), (3, None), (None, "Licensed under CC BY-NC 4.0.")]
     rows = licenses.scan_licenses(spark.createDataFrame(made, "doc_id long, text string")).collect()
     assert {(r.doc_id, r.license, r.n_notices) for r in rows} == {(1, "MIT", 1), (2, None, 0), (3, None, 0), (None, "CC-BY-NC-4.0", 1)}
+
+
+def test_license_texts_are_found_across_lines(spark):
+    texts, header = dict(licenses.full_texts()), next(t for n, t in licenses.NOTICES if n == "GPL-3.0" and t.startswith("This program"))
+    made = [(n, f"{_words(5, 50)}\n\n{t}\n{_words(6, 90)}") for n, t in texts.items()]
+    made += [("GPL-3.0 header", "# " + header.replace(". ", ".\n# ")), ("in a sentence", "My code, licensed under CC BY 4.0, is short."),
+             ("two", texts["MIT"] + texts["MIT"]), ("none", header[:150])]
+    rows = licenses.scan_licenses(spark.createDataFrame(made, "doc_id string, text string")).collect()
+    want = {n: n for n in texts} | {"GPL-3.0 header": "GPL-3.0", "in a sentence": "CC-BY-4.0", "two": "MIT", "none": None}
+    assert {r.doc_id: r.license for r in rows} == want
+    assert {r.doc_id: r.n_notices for r in rows if r.doc_id in ("MIT", "two", "none")} == {"MIT": 1, "two": 2, "none": 0}
