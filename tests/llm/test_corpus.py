@@ -78,6 +78,15 @@ def test_packing_places_every_id_once(docs, tokenizer):
     assert max(filled.values()) <= 256 and len(filled) <= total / 256 + 2
 
 
+def test_packing_fills_sequences_with_any_number_of_companions():
+    for lengths, want in (({264: 1000, 248: 1000}, 500), ({210: 30, 204: 30, 200: 60, 206: 30}, 30)):
+        counts = np.zeros(1025, np.int64)
+        counts[list(lengths)] = list(lengths.values())
+        plan = packing.plan_sequences(counts, 1024)
+        assert sum(times for _, times in plan) == want and all(sum(filling) <= 1024 for filling, _ in plan)
+        assert {n: sum(f.count(n) * times for f, times in plan) for n in lengths} == lengths
+
+
 def test_repeats_equal_brute_force(docs):
     rows = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
     seen = {}

@@ -7,6 +7,7 @@ within their length.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,16 +28,20 @@ def best_fit(counts: np.ndarray, capacity: int) -> list[Filling]:
     """Fill sequence after sequence: the largest piece, then always the largest that still fits."""
     counts, out = counts.copy(), []
     while counts.any():
-        room, filling = capacity, []
-        left = counts.copy()
-        while (fits := np.flatnonzero(left[:room + 1])).size:
-            filling.append(int(fits[-1]))
-            left[fits[-1]] -= 1
-            room -= int(fits[-1])
-        out.append(repeated(counts, tuple(filling)))
+        out.append(repeated(counts, best_fit_around(counts, capacity)))
     return out
 
 
+def best_fit_around(counts: np.ndarray, capacity: int) -> tuple[int, ...]:
+    """The best-fit filling around the largest piece."""
+    room, filling, left = capacity, [], counts.copy()
+    while (fits := np.flatnonzero(left[:room + 1])).size:
+        filling.append(int(fits[-1]))
+        left[fits[-1]] -= 1
+        room -= int(fits[-1])
+    return tuple(filling)
+
+
 def repeated(counts: np.ndarray, filling: tuple[int, ...]) -> Filling:
     """Use ``filling`` as often as the counts allow, and take its pieces from them."""
     sizes, needed = np.unique(filling, return_counts=True)
@@ -60,43 +65,76 @@ def fewest(counts: np.ndarray, capacity: int) -> int:
     return int(large + max(0, -(-int(over.max()) // capacity)))
 
 
-def fillings(counts: np.ndarray, capacity: int, most: int) -> list[tuple[int, ...]]:
-    """Undominated fillings around the largest piece, least waste first.
+def fillings(counts: np.ndarray, capacity: int, most: int, tries: int = 2_000) -> list[tuple[int, ...]]:
+    """The ``most`` undominated fillings of least waste around the largest piece, with any number of companions.
 
-    A filling is dominated if pieces of it can be swapped for one piece at least as large that fits, so a
-    single piece that fills the room exactly rules out all others, and two pieces rule out the threes that
-    leave more room.
+    A filling is dominated if another piece still fits, or if some of its companions can be swapped for one
+    piece at least as large: the rest then packs no worse.  Sets of companions are built for one waste after the
+    other, largest piece first, and only towards sums that the pieces can make.  After ``tries`` partial sets
+    those found so far are taken, or the best fit if there are none.
     """
     largest = int(np.flatnonzero(counts)[-1])
-    left = counts.copy()
-    left[largest] -= 1
     room = capacity - largest
-    sizes = np.flatnonzero(left[:room + 1])
-    if not len(sizes):
+    sizes = [int(n) for n in np.flatnonzero(counts[:room + 1])]
+    left = {n: int(counts[n]) - (n == largest) for n in sizes}
+    sizes = [n for n in sizes if left[n]]
+    if not sizes:
         return [(largest,)]
-    floor = np.zeros(room + 1, np.int64)  # the largest piece of at most each size, 0 if there is none
-    floor[sizes] = sizes
-    floor = np.maximum.accumulate(floor)
-    found = {(int(sizes[-1]),): room - int(sizes[-1])}
-    if sizes[-1] < room:
-        for first in sizes[::-1].tolist():
-            left[first] -= 1
-            second = int(floor[room - first])
-            if second and not left[second]:
-                lower = np.flatnonzero(left[:second])
-                second = int(lower[-1]) if len(lower) else 0
-            if second and second <= first:
-                rest = room - first - second
-                left[second] -= 1
-                third = np.flatnonzero(left[:rest + 1])
-                left[second] += 1
-                more = (int(third[-1]),) if len(third) else ()
-                found[tuple(sorted((first, second, *more), reverse=True))] = rest - sum(more)
-            left[first] += 1
-            if len(found) > 4 * most and min(found.values()) == 0:
-                break
-    least = sorted(found, key=lambda f: (found[f], len(f), tuple(-x for x in f)))
-    return [(largest, *f) for f in least[:most]]
+    if sizes[-1] == room:
+        return [(largest, room)]
+    # Sets of numbers are kept as the bits of an integer; sums[i] are those that the i smallest sizes can make.
+    within, present, sums = (1 << room + 1) - 1, sum(1 << n for n in sizes), [1]
+    for n in sizes:
+        made, copies, part = sums[-1], min(left[n], room // n), 1
+        while copies:
+            part = min(part, copies)
+            made |= made << n * part & within
+            copies, part = copies - part, 2 * part
+        sums.append(made)
+
+    def dominated(chosen: tuple[int, ...], waste: int) -> bool:
+        single, several = 0, 0
+        for n in chosen:
+            several |= (single | several) << n
+            single |= 1 << n
+        # Sizes from a sum of several companions, or just above a single one, up to the waste more.
+        near, spread, reach = several, 0, 1
+        if waste:
+            near, spread = several | several << 1 | single << 1, waste - 1
+        while spread:
+            reach = min(reach, spread)
+            near |= near << reach
+            spread, reach = spread - reach, 2 * reach
+        near &= present
+        while near:
+            n = near.bit_length() - 1
+            if chosen.count(n) < left[n]:
+                return True
+            near ^= 1 << n
+        return False
+
+    found: list[tuple[int, ...]] = []
+    for waste in range(room):
+        stack = [((), len(sizes), room - waste)] if sums[-1] >> room - waste & 1 else []
+        while stack and tries and len(found) < most:
+            chosen, usable, rest = stack.pop()
+            tries -= 1
+            if dominated(chosen, waste):
+                continue
+            if not rest:
+                if all(n > waste or chosen.count(n) == left[n] for n in sizes):
+                    found.append((largest, *chosen))
+                continue
+            after = []
+            for i in range(min(usable, bisect_right(sizes, rest)), 0, -1):
+                if not sums[i] >> rest & 1:
+                    break
+                n = sizes[i - 1]
+                after += [((*chosen, *[n] * k), i - 1, rest - n * k) for k in range(min(left[n], rest // n), 0, -1) if sums[i - 1] >> rest - n * k & 1]
+            stack += reversed(after)
+        if not tries or len(found) >= most:
+            break
+    return found or [best_fit_around(counts, capacity)]
 
 
 def plan_sequences(counts: np.ndarray, capacity: int, branches: int = 4, steps: int = 3_000) -> list[Filling]:
