@@ -106,6 +106,13 @@ def test_near_copies(docs):
     assert {(5, 5), (6, 5), (7, 5), (8, 8), (11, 11), (12, 11), (0, 0), (1, 1), (2, 2)} <= got
 
 
+def test_near_copies_share_a_band_however_often_a_passage_repeats():
+    for seed in range(40):
+        text = _words(seed, 150)
+        _, _, found = near_copies.bands([text, text + f" {_words(seed + 500, 20)}" * 500])
+        assert (found[0] == found[1]).any()
+
+
 def test_mix_meets_its_targets(docs):
     mixed = mixing.mix_sources(docs)
     rows = mixed.collect()

@@ -1,4 +1,4 @@
-"""Near-duplicate texts by ProbMinHash over weighted word shingles, banding and exact verification."""
+"""Near-duplicate texts by ProbMinHash over sets of word shingles, banding and exact verification."""
 
 from __future__ import annotations
 
@@ -46,8 +46,8 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.diff(np.searchsorted(starts, stops), prepend=0)
 
 
-def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's distinct shingles, sorted: owner, hash and count.  A text of fewer words is one shingle."""
+def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct shingles, sorted: owner and hash.  A text of fewer words is one shingle."""
     words, n = word_hashes(texts)
     ends = np.cumsum(n)
     size = np.where(n > 0, np.maximum(1, n - SHINGLE_WORDS + 1), 0)
@@ -60,7 +60,7 @@ def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         total = mix(total * np.uint64(3) + word + np.uint64(1))
     keys = np.sort(owner.astype(np.uint64) << np.uint64(44) | total >> np.uint64(20))
     new = np.flatnonzero(np.diff(keys, prepend=np.uint64(1 << 63)) != 0)
-    return (keys[new] >> np.uint64(44)).astype(np.int64), keys[new] & np.uint64((1 << 44) - 1), np.diff(np.append(new, len(keys)))
+    return (keys[new] >> np.uint64(44)).astype(np.int64), keys[new] & np.uint64((1 << 44) - 1)
 
 
 def signatures(owner: np.ndarray, items: np.ndarray, weights: np.ndarray, texts: int, size: int) -> np.ndarray:
@@ -99,8 +99,9 @@ def bands(texts: list[str]) -> tuple[list[bytes | None], np.ndarray, np.ndarray]
         starts = (np.cumsum(n) - n)[full]
         for k in range(2):
             keys[full, k] = np.add.reduceat(mix(words + mix(place.astype(np.uint64) * np.uint64(2) + np.uint64(k))), starts)
-    owner, items, counts = shingles(texts)
-    held = signatures(owner, items, 1 + np.log(counts), len(texts), BANDS * BAND_ROWS) if len(owner) else np.zeros((len(texts), BANDS * BAND_ROWS), np.uint64)
+    owner, items = shingles(texts)
+    # All weigh the same, as in the similarity that links are verified by, however often a text repeats them.
+    held = signatures(owner, items, np.ones(len(items)), len(texts), BANDS * BAND_ROWS) if len(owner) else np.zeros((len(texts), BANDS * BAND_ROWS), np.uint64)
     out = np.arange(BANDS, dtype=np.uint64)[None, :] + np.zeros((len(texts), 1), np.uint64)
     for k in range(BAND_ROWS):
         out = mix(out * np.uint64(5) + held[:, k::BAND_ROWS])
@@ -121,7 +122,7 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         texts = [t or "" for t in batch.column("text").to_pylist()]
         for i, j in chunks(texts, CHUNK_CHARS):
-            owner, items, _ = shingles(texts[i:j])
+            owner, items = shingles(texts[i:j])
             offsets = np.searchsorted(owner, np.arange(j - i + 1)).astype(np.int32) * 8
             packed = pa.Array.from_buffers(pa.binary(), j - i, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(items))])
             yield pa.RecordBatch.from_arrays([batch.column("node")[i:j], packed], ["node", "items"])
