@@ -153,6 +153,15 @@ def test_toxicity_learns_stems_and_reads_clauses(spark):
     assert list(toxicity.matches(["negation", "insult", "report", "insult"])) == ["negated insult", "reported insult"]
 
 
+def test_toxicity_reads_long_clauses_whole():
+    # Made-up clauses for the test, without punctuation for more than 400 characters.
+    grammar, filler = toxicity.Grammar(), "zz " * 300
+    found = lambda text: {k for k, n in zip(toxicity.KINDS, grammar.features(text, grammar.finder())) if n}
+    assert found(f"Fine. She said {filler} idiot. Fine") == {"reported insult"}
+    assert all(found(f"idiot {'z' * n} idiot") == {"insult"} and grammar.features(f"idiot {'z' * n} idiot", grammar.finder())[0] == np.log1p(2)
+               for n in range(385, 400))
+
+
 def test_license_notices(spark):
     made = [(1, "Some words.\nReleased under the MIT License.\nMore words"), (2, "The license of a driver"), (3, None), (None, "Licensed under CC BY-NC 4.0.")]
     rows = licenses.scan_licenses(spark.createDataFrame(made, "doc_id long, text string")).collect()

@@ -89,9 +89,9 @@ class Grammar:
             start = end - size + 1
             if start <= done or start and text[start - 1].isalpha():
                 continue
-            first = max(text.rfind(mark, max(0, start - 400), start) for mark in ".,;:!?\n") + 1 or max(0, start - 400)
+            first = max(text.rfind(mark, max(0, done), start) for mark in ".,;:!?\n") + 1
             stop = _CLAUSE.search(text, start)
-            done = min(stop.start() if stop else len(text), start + 400)
+            done = stop.start() if stop else len(text)
             counts.update(matches([sign_of(w, self) for w in _WORD.findall(text[first:done])]))
         return [float(np.log1p(counts[k])) for k in KINDS]
 
