@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.llm import mixing, packing, token_counts, token_files
+from tideline.llm.fertility import judge_texts
 from tideline.llm.licenses import scan_licenses
 from tideline.llm.near_copies import near_copy_classes
 from tideline.llm.repeats import remove_repeats
@@ -72,3 +73,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence that each document names, if any."""
     return scan_licenses(load(spark, data_dir, "documents"))
+
+
+def fertility_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents pass the base rules and need the tokens that their language usually needs."""
+    return judge_texts(load(spark, data_dir, "documents")).drop("chars_per_token", "byte_share", "token_entropy")
