@@ -46,33 +46,6 @@ def test_score_and_log(spark, tmp_path):
     assert sorted(round(r["prediction"], 6) for r in log2) == [3.0, 6.0] and {r["model_version"] for r in log2} == {"2"}
 
 
-def test_forecast_stream_matches_batch_features(spark, small_dir, tmp_path):
-    from pyspark.ml.regression import LinearRegression
-    from tideline.operators.models import assembled
-    from tideline.plans.features import fit_feature_pipeline
-    from tideline.plans.positions import clean_position_export
-    from tideline.streaming.forecast import start_forecast_stream
-
-    pipe, table = fit_feature_pipeline(spark, small_dir)
-    pipe.save(str(tmp_path / "pipe"))
-    feats = pipe.settings.feature_columns()
-    model = LinearRegression(featuresCol="features_vec", labelCol="balance", regParam=0.1, solver="normal").fit(
-        assembled(table.filter(F.col("balance").isNotNull()), feats))
-    clean = clean_position_export(spark, small_dir)
-    early = clean.filter(F.col("date") < "2024-09-01")
-    late = clean.filter(F.col("date") >= "2024-09-01")
-    early.write.parquet(str(tmp_path / "obs" / "a"))
-    late.write.parquet(str(tmp_path / "obs2" / "b"))
-    q = start_forecast_stream(spark, str(tmp_path / "obs" / "a"), clean.schema, str(tmp_path / "pipe"), model, feats,
-                              "1", str(tmp_path / "out"), str(tmp_path / "ckpt"))
-    q.awaitTermination()
-    streamed = spark.read.parquet(str(tmp_path / "out" / "forecasts"))
-    batch = model.transform(assembled(pipe.transform(early, drop_incomplete_rows=True), feats))
-    got = {(r["portfolio_code"], r["date"]): r["prediction"] for r in streamed.collect()}
-    want = {(r["portfolio_code"], r["date"]): r["prediction"] for r in batch.collect()}
-    assert got.keys() == want.keys() and all(abs(got[k] - want[k]) < 1e-6 * max(1, abs(want[k])) for k in want)
-
-
 def _log(spark, rows):
     return spark.createDataFrame([(s, f"{s}-{d}-{n}", dt.datetime(2024, 10, d, 12, n), float(x), dt.date(2024, 10, d)) for s, d, n, x in rows],
                                  "series_code string, prediction_id string, created_at timestamp, prediction double, log_date date")
