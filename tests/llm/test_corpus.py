@@ -101,6 +101,20 @@ def test_repeats_equal_brute_force(docs):
     assert sorted(map(_key, got)) == sorted(map(_key, want))
 
 
+def test_phrases_in_very_many_texts_are_anchored_again(spark, monkeypatch):
+    """Shared phrases of every length around the wanted one, in more texts than are put in order together."""
+    monkeypatch.setattr(repeats, "SORTED_TEXTS", 3)
+    phrases = [_words(900 + k, 60)[:n] for k, n in enumerate((20, 30, 45, 59, 60, 61, 80))]
+    rows = [(i, f"{_words(i, 12)} {phrases[i % 7]} {_words(i + 500, 12)}", "x", "y") for i in range(140)]
+    texts, seen = [r[1].encode() for r in rows], {}
+    for t in texts:
+        for i in range(len(t) - 59):
+            seen[t[i:i + 60]] = seen.get(t[i:i + 60], 0) + 1
+    want = {k: len({j for i in range(len(t) - 59) if seen[t[i:i + 60]] > 1 for j in range(i, i + 60)}) for k, t in enumerate(texts)}
+    df = spark.createDataFrame(rows, "doc_id long, text string, _spans string, row string")
+    assert {r.doc_id: r.n_removed for r in repeats.remove_repeats(df, length=60).collect()} == want and set(map(bool, want.values())) == {True, False}
+
+
 def test_near_copies(docs):
     got = {(r.doc_id, r.class_id) for r in near_copies.near_copy_classes(docs).collect()}
     assert {(5, 5), (6, 5), (7, 5), (8, 8), (11, 11), (12, 11), (0, 0), (1, 1), (2, 2)} <= got

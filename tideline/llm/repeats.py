@@ -1,29 +1,33 @@
 """Remove every byte that belongs to a long string which the corpus holds more than once.
 
-Each text is covered by anchors: of all 128-byte grams in a window of 400 bytes, the one with the smallest hash.
+Each text is covered by anchors: of all grams in a window of the wanted length, the one with the smallest hash.
 Equal windows have equal anchors, so a window can only recur where its anchor does.  The texts around a recurring
 anchor are brought together and put in suffix order from the anchor on, by prefix hashes and binary search; the
 neighbours in this order tell how far each text is shared to the left and right.
+
+A phrase that very many different texts share would bring all of them together.  What surrounds it is therefore
+anchored again, with longer grams that reach beyond the phrase, until the groups are small or a gram is a whole window.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
-from functools import cmp_to_key
+from functools import cmp_to_key, reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.llm.byte_words import powers
 from tideline.llm.near_copies import mix
 from tideline.llm.store import sorted_groups, stored
 
-GRAM = 128
-CHUNK_BYTES = 1 << 21
-# Anchors with more different surroundings are settled by counting their windows instead.
+# Lengths of grams in shares of the wanted length; each is tried where the one before has too many surroundings.
+GRAMS = (0.32, 0.64, 0.96, 1.0)
+CHUNK_BYTES = 1 << 19
+# Different surroundings of an anchor that are put in suffix order together.
 SORTED_TEXTS = 64
 _MASK = (1 << 64) - 1
 
@@ -44,17 +48,17 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:n], ahead[width - 1:width - 1 + n])
 
 
-def find_anchors(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
+def find_anchors(texts: list[bytes], length: int, gram: int) -> tuple[np.ndarray, ...]:
     """For each anchor: its text, place, the first and last window start it stands for, and hashes of gram and surroundings."""
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
     data = np.frombuffer(b"".join(texts), np.uint8)
     if len(data) < length:
         return tuple(np.zeros(0, np.int64) for _ in range(6))
     sums, (_, down) = prefix_sums(data), powers(len(data) + 1)
-    grams = mix((sums[GRAM:] - sums[:-GRAM]) * down[:len(data) - GRAM + 1])
+    grams = mix((sums[gram:] - sums[:-gram]) * down[:len(data) - gram + 1])
     bits = np.uint64(len(data).bit_length())
     low = (np.uint64(1) << bits) - np.uint64(1)
-    place = (sliding_minimum(grams & ~low | np.arange(len(grams), dtype=np.uint64), length - GRAM + 1) & low).astype(np.int64)
+    place = (sliding_minimum(grams & ~low | np.arange(len(grams), dtype=np.uint64), length - gram + 1) & low).astype(np.int64)
     stops = np.cumsum(sizes)
     inside = np.zeros(len(place) + 1, np.int8)  # window starts whose window ends in the same text
     long = sizes >= length
@@ -128,39 +132,41 @@ def merged(starts: list[int], ends: list[int]) -> list[tuple[int, int]]:
     return out
 
 
-def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
-    """``doc_id``, ``text_hash`` and ``spans`` (start and end in UTF-8 bytes) of all texts that hold repeated strings."""
-    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    id_type = rows.schema["doc_id"].dataType.simpleString()
+def anchors(rows: DataFrame, ids: list[str], length: int, gram: int) -> DataFrame:
+    """The anchors of the texts in ``data``: ``ids``, place, first and last window start, and hashes of gram and surroundings."""
+    names = ["place", "first", "last", "gram", "around"]
 
-    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["place", "first", "last", "gram", "around"]
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [(t or "").encode("utf-8", "replace") for t in batch.column("text").to_pylist()]
+            texts = batch.column("data").to_pylist()
             start = 0
             while start < len(texts):
                 end, size = start, 0
                 while end < len(texts) and (end == start or size + len(texts[end]) <= CHUNK_BYTES):
                     size += len(texts[end])
                     end += 1
-                owner, *found = find_anchors(texts[start:end], length)
+                owner, *found = find_anchors(texts[start:end], length, gram)
                 take = pa.array(owner + start)
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(take), batch.column("text_hash").take(take), *map(pa.array, found)],
-                                                 ["doc_id", "text_hash", *names])
+                yield pa.RecordBatch.from_arrays([*(batch.column(c).take(take) for c in ids), *map(pa.array, found)], [*ids, *names])
                 start = end
 
-    found = stored(rows.mapInArrow(anchors, f"doc_id {id_type}, text_hash long, place long, first long, last long, gram long, around long"), "anchors")
-    distinct = found.groupBy("gram", "around").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "text_hash", "place", "first", "last")).alias("one"))
-    distinct = stored(distinct, "surroundings")
-    grams = distinct.groupBy("gram").agg(F.count("*").alias("different")).filter("different > 1")
-    unsettled = distinct.join(grams, "gram")
-    wanted = unsettled.select("one.*", "gram", "around", "different").groupBy("doc_id", "text_hash").agg(
+    kinds = ", ".join(f"{c} {rows.schema[c].dataType.simpleString()}" for c in ids)
+    return rows.select(*ids, "data").mapInArrow(find, f"{kinds}, {', '.join(f'{n} long' for n in names)}")
+
+
+def shared_surroundings(rows: DataFrame, ids: list[str], length: int, grams: list[int]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All anchors of ``rows``, their different surroundings with ``n`` places each, and for those that recur how far
+    ``left`` and ``right`` of the anchor strings of ``length`` bytes are repeated."""
+    found = stored(anchors(rows, ids, length, grams[0]), "anchors")
+    one = F.min(F.struct(*ids, "place", "first", "last")).alias("one")
+    distinct = stored(found.groupBy("gram", "around").agg(F.count("*").alias("n"), one), "surroundings")
+    different = distinct.groupBy("gram").agg(F.count("*").alias("different")).filter("different > 1")
+    wanted = distinct.join(different, "gram").select("one.*", "gram", "around", "different").groupBy(*ids).agg(
         F.collect_list(F.struct("place", "first", "last", "gram", "around", "different")).alias("wanted"))
-    texts = rows.join(wanted.toDF("d", "h", "wanted"), F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_hash") == F.col("h"))) \
-        .select(F.encode("text", "utf-8").alias("data"), F.explode("wanted").alias("w")).select(
+    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"own_{c}")) for c in ids))
+    texts = stored(rows.join(wanted.toDF(*(f"own_{c}" for c in ids), "wanted"), same).select("data", F.explode("wanted").alias("w")).select(
         "w.gram", "w.around", "w.different", (F.col("w.place") - F.col("w.first")).alias("at"),
-        F.expr(f"substring(data, cast(w.first + 1 as int), cast(w.last - w.first + {length} as int))").alias("data"))
-    texts = stored(texts, "texts")
+        F.expr(f"substring(data, cast(w.first + 1 as int), cast(w.last - w.first + {length} as int))").alias("data")), "texts")
 
     def reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch_of_groups in in_hundreds(sorted_groups(batches, ["gram"])):
@@ -171,22 +177,33 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
                 out += [(group["gram"][0].as_py(), a, x, y) for a, x, y in zip(members, left, right) if x + y]
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in out], pa.int64()) for k in range(4)], ["gram", "around", "left", "right"])
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for gram, around, at, data in zip(*(batch.column(c).to_pylist() for c in ("gram", "around", "at", "data"))):
-                n = len(data) - length + 1
-                keys = [hashlib.blake2b(data[i:i + length], digest_size=16).digest() for i in range(n)]
-                yield pa.RecordBatch.from_arrays([pa.array([gram] * n), pa.array([around] * n), pa.array(range(at, at - n, -1), pa.int64()), pa.array(keys)],
-                                                 ["gram", "around", "left", "window"])
-
     small, large = texts.filter(F.col("different") <= SORTED_TEXTS), texts.filter(F.col("different") > SORTED_TEXTS)
-    ordered = small.repartition("gram").sortWithinPartitions("gram").select("gram", "around", "at", "data") \
-        .mapInArrow(reach, "gram long, around long, left long, right long")
-    opened = stored(large.repartition("gram", "around").mapInArrow(windows, "gram long, around long, left long, window binary"), "windows")
-    again = opened.groupBy("window").agg(F.min("around").alias("x"), F.max("around").alias("y")).filter("x <> y").select("window")
-    counted = opened.join(again, "window").groupBy("gram", "around").agg(F.max("left").alias("left"), (length - F.min("left")).alias("right"))
     whole = distinct.filter("n > 1").select("gram", "around", F.lit(1 << 40).alias("left"), F.lit(1 << 40).alias("right"))
-    cover = whole.union(ordered).union(counted).groupBy("gram", "around").agg(F.max("left").alias("left"), F.max("right").alias("right"))
+    cover = whole.union(small.repartition("gram").sortWithinPartitions("gram").select("gram", "around", "at", "data")
+                        .mapInArrow(reach, "gram long, around long, left long, right long"))
+    if not large.isEmpty():
+        # Every window lies in the surroundings of one anchor, so what these share is all that the texts share.
+        inner = large.select(F.col("gram").alias("up_gram"), F.col("around").alias("up_around"), "at", "data")
+        again, _, known = shared_surroundings(inner, ["up_gram", "up_around"], length, grams[1:])
+        spans = again.join(known, ["gram", "around"]).groupBy("up_gram", "up_around").agg(
+            F.min(span_start()).alias("start"), F.max(span_end(length)).alias("end"))
+        cover = cover.union(inner.join(spans, ["up_gram", "up_around"]).select("up_gram", "up_around", F.col("at") - F.col("start"), F.col("end") - F.col("at")))
+    return found, distinct, cover.groupBy("gram", "around").agg(F.max("left").alias("left"), F.max("right").alias("right"))
+
+
+def span_start() -> Column:
+    return F.greatest("first", F.col("place") - F.col("left"))
+
+
+def span_end(length: int) -> Column:
+    return F.least(F.col("last") + length, F.col("place") + F.col("right"))
+
+
+def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
+    """``doc_id``, ``text_hash`` and ``spans`` (start and end in UTF-8 bytes) of all texts that hold repeated strings."""
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.encode(F.coalesce("text", F.lit("")), "utf-8").alias("data"))
+    id_type = rows.schema["doc_id"].dataType.simpleString()
+    found, distinct, cover = shared_surroundings(rows, ["doc_id", "text_hash"], length, [max(1, round(share * length)) for share in GRAMS])
     # Less than 1000 keys can each hold a thousandth of all anchors, so these may be broadcast; they recur as a whole.
     hot = distinct.filter((F.col("n") > 1) & (F.col("n") > found.count() / 1000)).select("gram", "around").collect()
     frequent = set(map(tuple, hot))
@@ -203,8 +220,7 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
 
     known = F.broadcast(docs.sparkSession.createDataFrame(hot, "gram long, around long"))
     spans = found.join(known, ["gram", "around"], "left_anti").join(cover, ["gram", "around"]).select(
-        "doc_id", "text_hash", F.greatest("first", F.col("place") - F.col("left")).alias("start"),
-        F.least(F.col("last") + length, F.col("place") + F.col("right")).alias("end"))
+        "doc_id", "text_hash", span_start().alias("start"), span_end(length).alias("end"))
     spans = spans.union(found.mapInArrow(passages, f"doc_id {id_type}, text_hash long, start long, end long"))
     return spans.distinct().groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
@@ -230,22 +246,21 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     """
     added = ["kept", "n_bytes", "n_removed", "n_spans"]
     base = docs.drop(*added)
-    spans = repeated_spans(docs, length).toDF("_doc", "_hash", "_spans")
-    joined = base.withColumn("_text_hash", F.xxhash64("text")).join(
-        spans, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("_text_hash") == F.col("_hash")), "left").select(*base.columns, "_spans")
-    names = [*base.columns, *added]
+    names = base.columns
+    spans = repeated_spans(docs, length).toDF("id", "hash", "spans")
+    packed = base.select(F.struct(*(F.col(f"`{c}`") for c in names)).alias("row"), F.xxhash64("text").alias("text_hash"))
+    joined = packed.join(spans, F.col("row.doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")), "left").select("row", "spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out: list[tuple[bytes, int, int, int]] = []
-            for text, found in zip(batch.column("text").to_pylist(), batch.column("_spans").to_pylist()):
+            columns, out = batch.column("row").flatten(), []
+            for text, found in zip(columns[names.index("text")].to_pylist(), batch.column("spans").to_pylist()):
                 data = (text or "").encode("utf-8", "replace")
                 runs = merged([s["start"] for s in found or []], [s["end"] for s in found or []])
                 edges = [0, *(x for run in runs for x in run), len(data)]
                 out.append((b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])), len(data), sum(b - a for a, b in runs), len(runs)))
             kinds = [pa.binary(), pa.int64(), pa.int64(), pa.int64()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *(pa.array([r[k] for r in out], kind) for k, kind in enumerate(kinds))],
-                                             names)
+            yield pa.RecordBatch.from_arrays([*columns, *(pa.array([r[k] for r in out], kind) for k, kind in enumerate(kinds))], [*names, *added])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in base.schema)
     return joined.mapInArrow(cut, f"{schema}, kept binary, n_bytes long, n_removed long, n_spans long")
