@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.llm.mixing import mix_sources, repeat_documents
@@ -23,29 +23,43 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-copy class; documents without an id stay."""
-    kept = near_copy_classes(docs).filter("doc_id = class_id").select("doc_id").distinct()
-    once = docs.join(kept, "doc_id", "left_semi")
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
-    return once.withColumn("_row", first).filter("_row = 1").select(docs.columns).union(docs.filter("doc_id is null"))
+    """One document of each near-copy class, that with the smallest id; documents without an id stay.
+
+    Different texts may carry the same id, so documents are told apart by id and text together.
+    """
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    classes = near_copy_classes(docs.filter("doc_id is not null").select(key.alias("doc_id"), "text"))
+    kept = classes.filter("doc_id = class_id").select(F.col("doc_id").alias("key")).distinct()
+    whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns))
+    once = docs.select(key.alias("key"), whole.alias("doc")).join(kept, "key", "left_semi").dropDuplicates(["key"])
+    return once.select("doc.*").union(docs.filter("doc_id is null"))
+
+
+def beside_text(docs: DataFrame) -> DataFrame:
+    """Documents with all columns but the text in ``doc``, where no name can clash with those that an operator adds."""
+    return docs.select("doc_id", "source", "text", F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("doc"))
+
+
+def with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """Documents with their ``columns`` again and their new ``text``, which ``n_chars`` follows."""
+    own = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.select("doc.n_chars").schema[0].dataType).alias("n_chars")}
+    return docs.select(*(own.get(c, F.col(f"doc.`{c}`")) for c in columns))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the strings of 400 bytes that the corpus repeats; those left without text go.
+    """Documents without the strings of 200 bytes that the corpus repeats; those left without text go.
 
-    A cut may split a character; its remaining bytes are dropped.
+    That is about 50 tokens.  A cut may split a character; its remaining bytes are dropped.
     """
-    cut = remove_repeats(docs, length=400)
-    whole = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(
+    cut = remove_repeats(beside_text(docs), length=200)
+    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(
         F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit("")))
-    out = cut.filter((F.col("n_removed") < F.col("n_bytes")) | (F.col("n_bytes") == 0)).withColumn("text", whole)
-    return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    return with_text(cut.filter((F.col("n_removed") < F.col("n_bytes")) | (F.col("n_bytes") == 0)).withColumn("text", text), docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated as the target weights of their sources ask."""
-    mixed = repeat_documents(mix_sources(docs))
-    return mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    return with_text(repeat_documents(mix_sources(beside_text(docs))), docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
