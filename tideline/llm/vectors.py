@@ -20,6 +20,8 @@ CELL_WIDTH, CELL_VECTORS = 2.0, 100
 # Of 20 windows two standard deviations of a linked pair wide, such a pair falls into 15 or more all but once in 3,000 times.
 WINDOWS, COLLISIONS = 20, 15
 BLOCK_VECTORS = 1024
+# Rows that are compared at once with those in their window.
+WINDOW_ROWS = 64
 
 
 def usable(vector: str) -> Column:
@@ -44,18 +46,25 @@ def directions(dimensions: int, number: int, seed: int) -> np.ndarray:
     return np.random.default_rng([seed, dimensions]).standard_normal((dimensions, number))
 
 
-def collisions(values: np.ndarray, reach: float) -> np.ndarray:
-    """For each pair of rows, in how many sorted columns the second lies in the window around the first."""
-    n = len(values)
-    counts, rows = np.zeros((n, n), np.int8), np.arange(n)
-    for column in values.T:
-        order = np.argsort(column)
-        ranked = column[order]
-        edges = np.zeros((n, n + 1), np.int8)
-        edges[rows, np.searchsorted(ranked, column - reach, "left")] += 1
-        edges[rows, np.searchsorted(ranked, column + reach, "right")] -= 1
-        counts[:, order] += np.cumsum(edges, axis=1, dtype=np.int8)[:, :-1]
-    return counts
+def colliding_pairs(values: np.ndarray, reach: float, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows that lie within ``reach`` of each other in at least ``least`` columns.
+
+    Rows are taken in the order of the first column, so that a block of them meets only the rows around it: up to twice
+    ``reach`` away there, which all but one in 15,000 linked pairs are.
+    """
+    order = np.argsort(values[:, 0])
+    ranked = np.ascontiguousarray(values[order].T.astype(np.float32))
+    reach = np.float32(reach * (1 + 1e-5))  # for rounding
+    stops, found = np.searchsorted(ranked[0], ranked[0] + 2 * reach, "right"), []
+    for start in range(0, len(values), WINDOW_ROWS):
+        end = min(start + WINDOW_ROWS, len(values))
+        times = np.zeros((end - start, stops[end - 1] - start), np.int8)
+        for column in ranked:
+            times += np.abs(column[start:end, None] - column[None, start:stops[end - 1]]) <= reach
+        a, b = np.nonzero(times >= least)
+        found.append(np.stack([a, b])[:, a < b] + start)
+    pairs = np.sort(order[np.concatenate(found, axis=1)], axis=0)
+    return pairs[0], pairs[1]
 
 
 def smallest_linked(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -116,8 +125,7 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, ["block"]):
             rows, halves, part = unit(matrix(group["embedding"])), group["halves"].to_numpy(), group["slice"].to_numpy()
-            near = collisions(rows @ directions(rows.shape[1], WINDOWS, 3), 2 * distance) >= COLLISIONS
-            a, b = np.nonzero(np.triu(near, 1))
+            a, b = colliding_pairs(rows @ directions(rows.shape[1], WINDOWS, 3), 2 * distance, COLLISIONS)
             cell, number = matrix_of_longs(group["cells"]), int(group["number"][0].as_py())
             keep = (np.einsum("ij,ij->i", rows[a], rows[b]) >= cosine) & (~halves[a] | (part[a] != part[b]))
             a, b = a[keep], b[keep]
