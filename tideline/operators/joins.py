@@ -86,17 +86,18 @@ def yearly_to_daily(df: DataFrame, year_col: str, date_col: str = "date") -> Dat
     return df.select("*", F.explode(days).alias(date_col))
 
 
-def combine_on_date(series: DataFrame, dims: list[DataFrame], date_col: str = "date") -> DataFrame:
-    """Inner equi-join of a daily series with per-day tables (calendars, indicators, rates).
+def combine_on_date(series: DataFrame, required: dict[str, DataFrame], date_col: str = "date") -> tuple[DataFrame, DataFrame]:
+    """Join a daily series with per-day tables (calendars, indicators, rates), and set apart the days that one lacks.
 
-    A day missing from any table drops out, as an inner join does.  The
-    per-day tables are bounded by the calendar, so the planner broadcasts
-    them when their size statistics allow.
+    Returns the complete rows with all columns, and the others as they were, with the names of the tables that lack
+    their day in ``missing``.  Each table has at most one row per day, so the planner broadcasts it where it is small.
     """
     out = series
-    for d in dims:
-        out = out.join(d, date_col, "inner")
-    return out
+    for name, table in required.items():
+        out = out.join(table.withColumn(f"_has_{name}", F.lit(True)), date_col, "left")
+    missing = F.array_compact(F.array(*(F.when(F.col(f"_has_{name}").isNull(), F.lit(name)) for name in required)))
+    marked = out.withColumn("missing", missing).drop(*(f"_has_{name}" for name in required))
+    return marked.filter(F.size("missing") == 0).drop("missing"), marked.filter(F.size("missing") > 0).select(*series.columns, "missing")
 
 
 def tail_align_labels(features: DataFrame, source: DataFrame, keys: list[str], feature_order: str,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tideline.operators.correlation import pair_correlations
@@ -12,6 +12,7 @@ from tideline.operators.selection import MAX_CORRELATION, MAX_MISSING, minmax_sc
 from tideline.operators.splits import holdout_train_size, with_positions
 from tideline.plans.features import build_feature_table, feature_columns
 from tideline.plans.positions import DATE, KEYS, TARGET
+from tideline.sources.tables import write_table
 
 
 def feature_target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +100,47 @@ def select_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection_report(build_feature_table(spark, data_dir))
 
 
+def ranked_by_relevance(kept: DataFrame, most: int = 15) -> DataFrame:
+    """Kept features with ``combined_score``, ``rank`` and whether they are among the ``most`` best of their portfolio.
+
+    Target correlation and mutual information are each scaled to 0-1 over the portfolio's kept features (1 if all are
+    equal); the score is the mean of those that exist, 0 if neither does.  Ties go by position.
+    """
+    own = Window.partitionBy(*KEYS)
+
+    def scaled(c: str) -> Column:
+        low, high = F.min(c).over(own), F.max(c).over(own)
+        return F.when(F.col(c).isNotNull(), F.when(high == low, F.lit(1.0)).otherwise((F.col(c) - low) / (high - low)))
+
+    parts = kept.withColumn("parts", F.array_compact(F.array(scaled("target_corr"), scaled("mi"))))
+    score = F.when(F.size("parts") > 0, F.aggregate("parts", F.lit(0.0), lambda a, x: a + x) / F.size("parts")).otherwise(0.0)
+    ranked = parts.withColumn("combined_score", score).withColumn("rank", F.row_number().over(own.orderBy(F.desc("combined_score"), "position")))
+    return ranked.withColumn("selected", F.col("rank") <= most).drop("parts")
+
+
+def relevance_report(table: DataFrame) -> DataFrame:
+    """The features of a feature table that survive its selection, ranked by relevance."""
+    kept = selection_report(table).filter("kept").select(*KEYS, "feature", "position", "target_corr")
+    information = mutual_information(profile_rows(table), KEYS, feature_columns(table), TARGET)
+    return ranked_by_relevance(kept.join(information, [*KEYS, "feature"], "left"))
+
+
+def top_features_by_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each portfolio's surviving features, ranked by correlation and mutual information with the balance together."""
+    return relevance_report(build_feature_table(spark, data_dir)).select(
+        *KEYS, "feature", "target_corr", "mi", "combined_score", "rank", "selected")
+
+
+def run_top_features_by_relevance(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write the ranking and the table of selected features."""
+    write_table(build_feature_table(spark, data_dir), f"{out_dir}/features.parquet")
+    table = spark.read.parquet(f"{out_dir}/features.parquet")
+    write_table(relevance_report(table), f"{out_dir}/ranking.parquet")
+    ranking = spark.read.parquet(f"{out_dir}/ranking.parquet")
+    write_table(selected_table(table, ranking.withColumn("kept", F.col("selected"))), f"{out_dir}/selected.parquet")
+    return ranking
+
+
 def selected_table(table: DataFrame, report: DataFrame) -> DataFrame:
     """Portfolio, date, features and balance; a feature is null where its portfolio dropped it, and gone if all did."""
     kept = report.filter("kept").groupBy(*KEYS).agg(F.collect_set("feature").alias("_kept"))
