@@ -163,8 +163,33 @@ def test_toxicity_learns_stems_and_reads_clauses(spark):
     texts = df.select("doc_id", "text")
     scored = toxicity.score_toxicity(texts, toxicity.learn_grammar(texts, df.select("doc_id", "toxic"))).join(df.select("doc_id", "toxic"), "doc_id")
     assert scored.filter("predicted <> toxic").count() <= 4
-    assert list(toxicity.matches(["target", "other", "insult"])) == ["aimed insult"]
-    assert list(toxicity.matches(["negation", "insult", "report", "insult"])) == ["negated insult", "reported insult"]
+    assert toxicity.matches(["target", "other", "insult"]) == ["target", "other", "aimed insult"]
+    assert toxicity.matches(["negation", "insult", "report", "insult"]) == ["negation", "negated insult", "report", "reported insult"]
+    assert toxicity.matches(["threat", "other", "target"]) == ["aimed threat", "other", "target"]
+    assert toxicity.matches(["negation", "other", "other", "insult", "insult"])[3:] == ["negated insult", "insult"]
+
+
+def test_toxicity_learns_whole_words_and_ignores_copies(spark):
+    # Made-up texts for the test: one insult, "grumfetic", and a clean and a toxic text of which there are many copies.
+    rows = [(i, _words(i, 40) + (" grumfetic" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(400)]
+    rows += [(400 + i, f"{_words(7777 + i % 2, 60)} qqordinary. Copy {i}" + (" grumfetic" if i % 2 else ""), i % 2) for i in range(0, 400)]
+    rows += [(900 + i, f"{_words(8888, 60)} zzordinary grumfetic. Copy {i}", 1) for i in range(300)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    grammar = toxicity.learn_grammar(df.select("doc_id", "text"), df.select("doc_id", "toxic"))
+    signs = {w: grammar.sign_of(w)[0] for w in ("grumfetic", "grumf", "grumfel", "qqordinary", "zzordinary", "path", "losers", "you")}
+    assert signs == {"grumfetic": "insult", "grumf": "other", "grumfel": "other", "qqordinary": "other", "zzordinary": "other",
+                     "path": "other", "losers": "insult", "you": "target"}
+
+
+def test_toxicity_on_held_out_labels(spark):
+    docs, labels = (spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
+    scored = toxicity.score_toxicity(docs, toxicity.learn_grammar(docs, labels)).join(labels, "doc_id").filter(toxicity.held_out())
+    rows = {(r.lang, r.toxic): (r.n, r.found) for r in scored.groupBy("lang", "toxic").agg(
+        F.count("*").alias("n"), F.sum("predicted").alias("found")).collect()}
+    toxic, clean = ([v for (_, t), v in rows.items() if t == kind] for kind in (1, 0))
+    assert sum(found for _, found in toxic) >= 0.9 * sum(n for n, _ in toxic)
+    assert sum(found for _, found in clean) <= 0.01 * sum(n for n, _ in clean)
+    assert len(toxic) == 4 and all(found >= 0.8 * n for n, found in toxic)
 
 
 def test_toxicity_reads_long_clauses_whole():

@@ -1,14 +1,15 @@
 """Toxicity scores from a weighted finite-state grammar over clauses.
 
-Three transducers are composed.  The first turns words into signs: insult, threat, target, negation, reported
-speech, or other.  The second reads a clause's signs and emits a match for each insult and threat, by whether it
-is aimed at someone, negated or reported.  The third turns a text's matches into a score by fitted weights.
+The first transducer turns words into signs (insult, threat, target, negation, reported speech, or other); an
+insult carries the weight of the evidence that its word or stem marks toxic texts.  The next ones each rewrite the
+signs that follow one kind of sign: insults and threats that are reported, negated or aimed at someone.  They are
+composed, so each reads what the one before it wrote.  The last turns a text's matches into a score by fitted weights.
 """
 
 from __future__ import annotations
 
+import math
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -28,9 +29,12 @@ REPORTS = "said says wrote called quoted reported sagte schrieb nannte dit écri
 
 # Labelled texts used for fitting, at most; a seeded draw keeps about so many of a larger set.
 FIT_TEXTS = 12_000
-STEM_SIZES = (4, 5)
-MOST_STEMS = 4_000
-# A negation or target reaches this many words.
+# Lengths of learned stems.  If one word makes up more than this share of a stem's toxic texts, only the word counts.
+STEM_SIZES = range(3, 10)
+ONE_WORD = 0.5
+# Log odds, less two standard errors, from which a word or stem counts as an insult, and at which it counts in full.
+LEAST_EVIDENCE, FULL_EVIDENCE = 1.5, 3.0
+# A negation or target reaches this many words; reported speech reaches the clause's end.
 REACH = 3
 KINDS = ("insult", "aimed insult", "negated insult", "reported insult", "threat", "aimed threat")
 
@@ -38,52 +42,68 @@ _CLAUSE = re.compile(r"[.,;:!?\n]")
 _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 
 
-def sign_of(word: str, grammar: "Grammar") -> str:
-    """First transducer: the sign of a lower-case word."""
-    for sign, words in (("threat", THREATS), ("target", TARGETS), ("negation", NEGATIONS), ("report", REPORTS)):
-        if word in words:
-            return sign
-    return "insult" if word in grammar.words or any(word[:n] in grammar.stems for n in STEM_SIZES) else "other"
-
-
-def matches(signs: list[str]) -> Iterator[str]:
-    """Second transducer: one kind of match for each insult and threat of a clause."""
-    reported, negated, aimed = False, 0, 0
-    for i, sign in enumerate(signs):
-        negated, aimed = max(0, negated - 1), max(0, aimed - 1)
-        if sign == "report":
-            reported = True
-        elif sign == "negation":
-            negated = REACH
-        elif sign == "target":
-            aimed = REACH
-        elif sign == "insult":
-            yield "reported insult" if reported else "negated insult" if negated else \
-                "aimed insult" if aimed or "target" in signs[i + 1:i + REACH] else "insult"
-        elif sign == "threat" and not negated and not reported:
-            yield "aimed threat" if "target" in signs[i + 1:i + REACH] else "threat"
+SIGNS = {word: sign for sign, words in (("report", REPORTS), ("negation", NEGATIONS), ("target", TARGETS), ("threat", THREATS))
+         for word in words}
+
+
+@dataclass(frozen=True)
+class Context:
+    """A transducer that rewrites the signs up to ``reach`` words after a ``mark``; its state is the reach left."""
+
+    mark: str
+    reach: int | float
+    rewrites: dict[str, str]
+
+    def run(self, signs: list[str]) -> list[str]:
+        left, written = 0, []
+        for sign in signs:
+            written.append(self.rewrites.get(sign, sign) if left > 0 else sign)
+            left = self.reach if sign == self.mark else left - 1
+        return written
+
+
+BEFORE = (
+    Context("report", math.inf, {"insult": "reported insult", "threat": "reported threat"}),
+    Context("negation", REACH, {"insult": "negated insult", "threat": "negated threat"}),
+    Context("target", REACH, {"insult": "aimed insult"}),
+)
+AFTER = Context("target", REACH, {"insult": "aimed insult", "threat": "aimed threat"})
+
+
+def matches(signs: list[str]) -> list[str]:
+    """The signs of a clause after all contexts, those before a word and then those after it."""
+    for context in BEFORE:
+        signs = context.run(signs)
+    return AFTER.run(signs[::-1])[::-1]
 
 
 @dataclass
 class Grammar:
-    """The learned parts: insult stems and the weights of the kinds of match."""
+    """The learned parts: weights of insults and of the kinds of match.  An insult that ends in a blank is a whole word."""
 
-    words: set[str] = field(default_factory=lambda: set(INSULTS))
-    stems: set[str] = field(default_factory=set)
+    insults: dict[str, float] = field(default_factory=lambda: {f"{word} ": 1.0 for word in INSULTS})
     weights: np.ndarray = field(default_factory=lambda: np.array([-3.0, 2.0, 2.5, 0.5, 0.5, 0.3, 2.0]))
 
+    def sign_of(self, word: str) -> tuple[str, float]:
+        """First transducer: the sign of a lower-case word, and its weight."""
+        if word in SIGNS:
+            return SIGNS[word], 1.0
+        starts = (f"{word} ", *(word[:n] for n in STEM_SIZES if n < len(word)))
+        weight = max(self.insults.get(start, 0.0) for start in starts)
+        return ("insult", weight) if weight else ("other", 0.0)
+
     def finder(self) -> ahocorasick.Automaton:
         """Finds places where an insult or threat may begin; only their clauses are read."""
         found = ahocorasick.Automaton()
-        for word in {*self.words, *self.stems, *THREATS}:
+        for word in {*(insult.rstrip() for insult in self.insults), *THREATS}:
             found.add_word(word, len(word))
         found.make_automaton()
         return found
 
     def features(self, text: str, finder: ahocorasick.Automaton) -> list[float]:
-        """How often each kind matches, damped, so that long texts do not run away."""
+        """The summed weight of each kind of match, damped, so that long texts do not run away."""
         text = text.lower()
-        counts: Counter[str] = Counter()
+        amounts = dict.fromkeys(KINDS, 0.0)
         done = -1
         for end, size in finder.iter(text):
             start = end - size + 1
@@ -92,11 +112,14 @@ class Grammar:
             first = max(text.rfind(mark, max(0, done), start) for mark in ".,;:!?\n") + 1
             stop = _CLAUSE.search(text, start)
             done = stop.start() if stop else len(text)
-            counts.update(matches([sign_of(w, self) for w in _WORD.findall(text[first:done])]))
-        return [float(np.log1p(counts[k])) for k in KINDS]
+            signs = [self.sign_of(word) for word in _WORD.findall(text[first:done])]
+            for kind, (_, weight) in zip(matches([sign for sign, _ in signs]), signs):
+                if kind in amounts:
+                    amounts[kind] += weight
+        return [float(np.log1p(amount)) for amount in amounts.values()]
 
     def scores(self, features: np.ndarray) -> np.ndarray:
-        """Third transducer."""
+        """Last transducer."""
         return 1 / (1 + np.exp(-(self.weights[0] + features @ self.weights[1:])))
 
 
@@ -123,7 +146,7 @@ def add_features(docs: DataFrame, grammar: Grammar) -> DataFrame:
 def learn_grammar(docs: DataFrame, labels: DataFrame) -> Grammar:
     """Fit on labelled texts (``labels``: ``doc_id``, ``toxic``) outside the held-out fifth, ``FIT_TEXTS`` at most.
 
-    Three quarters show which word beginnings mark toxic texts; the rest, unseen so far, gives the weights.
+    Three quarters, copies aside, show which words and stems mark toxic texts; the rest, unseen so far, gives the weights.
     Without toxic and clean examples the grammar keeps its common words and usual weights.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).filter(~held_out() & F.col("toxic").isNotNull()).distinct()
@@ -132,17 +155,11 @@ def learn_grammar(docs: DataFrame, labels: DataFrame) -> Grammar:
     texts = known.filter(draw < int(share * 1_000_000)).join(docs.select("doc_id", "text"), "doc_id")
     part = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4))
     grammar = Grammar()
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
-    starts = F.array_distinct(F.flatten(F.transform(words, lambda w: F.array(*(F.substring(w, 1, n) for n in STEM_SIZES)))))
-    learn = texts.filter(part > 0)
+    learn = texts.filter(part > 0).withColumn("copies", common_sentence(F.col("text"))).dropDuplicates(["toxic", "copies"])
     total = {r.toxic: r.n for r in learn.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if not total.get(1) or not total.get(0):
         return grammar
-    counted = learn.select("toxic", F.explode(starts).alias("stem")).groupBy("stem").agg(
-        F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
-    ratio = F.log((F.col("bad") + 0.5) / (total[1] + 1)) - F.log((F.col("good") + 0.5) / (total[0] + 1))
-    marked = counted.filter((F.length("stem") >= min(STEM_SIZES)) & (F.col("bad") >= 3) & (ratio > 3)).orderBy(F.desc("bad"), "stem")
-    grammar.stems = {r.stem for r in marked.limit(MOST_STEMS).collect()}
+    grammar.insults |= {r.start: r.weight for r in marked_starts(learn, total[1], total[0]).collect()}
     rows = add_features(texts.filter(part == 0).select("toxic", "text"), grammar).select("toxic", "_matches").collect()
     truth = np.array([r.toxic for r in rows], float)
     if 0 < truth.sum() < len(truth):
@@ -150,6 +167,34 @@ def learn_grammar(docs: DataFrame, labels: DataFrame) -> Grammar:
     return grammar
 
 
+def common_sentence(text: Column) -> Column:
+    """The smallest hash of a long sentence, which near copies mostly share; of the whole text where none is long."""
+    sentences = F.filter(F.split(text, r"[.!?\n]"), lambda part: F.length(part) >= 40)
+    return F.coalesce(F.array_min(F.transform(sentences, lambda part: F.xxhash64(part))), F.xxhash64(text))
+
+
+def marked_starts(texts: DataFrame, n_toxic: int, n_clean: int) -> DataFrame:
+    """Whole words (``start`` ending in a blank) and stems that mark toxic texts, with their ``weight`` up to 1.
+
+    Counts are of texts.  Two standard errors are taken off the log odds, so that rare words need purer evidence.
+    """
+    def starts(word: Column) -> Column:
+        stems = F.array(*(F.when(F.length(word) > n, F.substring(word, 1, n)) for n in STEM_SIZES))
+        return F.array_append(F.array_compact(stems), F.concat(word, F.lit(" ")))
+
+    words = F.filter(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+")), lambda w: F.length(w) >= min(STEM_SIZES))
+    listed = texts.select("toxic", words.alias("words"))
+    counted = listed.select("toxic", F.explode(F.array_distinct(F.flatten(F.transform("words", starts)))).alias("start")).groupBy(
+        "start").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
+    bad, good = F.col("bad") + 0.5, F.col("good") + 0.5
+    evidence = F.log(bad / (n_toxic + 1)) - F.log(good / (n_clean + 1)) - 2 * F.sqrt(1 / bad + 1 / good)
+    marked = counted.withColumn("evidence", evidence).filter(F.col("evidence") >= LEAST_EVIDENCE)
+    by_word = listed.filter("toxic = 1").select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    largest = by_word.select(F.explode(starts(F.col("word"))).alias("start"), "n").groupBy("start").agg(F.max("n").alias("largest"))
+    return marked.join(largest, "start").filter(F.col("start").endswith(" ") | (F.col("largest") <= ONE_WORD * F.col("bad"))).select(
+        "start", F.least(F.col("evidence") / FULL_EVIDENCE, F.lit(1.0)).alias("weight"))
+
+
 def fit_weights(features: np.ndarray, truth: np.ndarray, prior: np.ndarray, steps: int = 30) -> np.ndarray:
     """Logistic regression by Newton steps, drawn towards ``prior`` where examples are few."""
     rows, weights = np.column_stack([np.ones(len(features)), features]), prior.copy()
