@@ -74,6 +74,31 @@ def test_block_scan_equals_sequential_with_short_blocks(spark):
     assert out["m"].to_numpy() == pytest.approx(m) and out["v"].to_numpy() == pytest.approx(v)
 
 
+def test_series_of_several_runs_continue_where_the_last_run_ended(spark):
+    from tideline.operators import block_scan
+    rng = np.random.default_rng(11)
+    x = np.concatenate([rng.normal(size=150), rng.normal(scale=5, size=90), rng.normal(size=60)])
+    rows = [(k, i, i // 5, float(v)) for k, part in (("long", x), ("short", x[:12])) for i, v in enumerate(part)]
+    df = spark.createDataFrame(rows, "k string, t int, blk int, x double")
+    for run_rows in (5, 40):
+        traced = block_scan.shiryaev_roberts_blocked(df, ["k"], "blk", ["t"], "x", sigma=0.5, run_rows=run_rows).toPandas()
+        moments = block_scan.moments_blocked(df, ["k"], "blk", ["t"], "x", run_rows=run_rows).toPandas()
+        for k, part in (("long", x), ("short", x[:12])):
+            out, ref = traced[traced["k"] == k].sort_values("t"), det.shiryaev_roberts(part, sigma=0.5)
+            assert out["statistic"].to_numpy() == pytest.approx(ref, rel=1e-9)
+            assert list(out["regime"]) == list(det.regimes(det.alarm_states(ref)))
+            m, v, _ = det.ew_moments(part)
+            out = moments[moments["k"] == k].sort_values("t")
+            assert out["m"].to_numpy() == pytest.approx(m) and out["v"].to_numpy() == pytest.approx(v)
+
+
+def test_short_blocks_of_a_series_are_scanned_together(spark):
+    from tideline.operators import block_scan
+    df = spark.createDataFrame([("s", i, i // 2) for i in range(40)], "k string, t int, blk int")
+    assert block_scan._runs(df, ["k"], "blk", block_scan.RUN_ROWS).select("_run", "_last").distinct().collect() == [(1, 1)]
+    assert block_scan._runs(df, ["k"], "blk", 10).select("_run").distinct().count() == 4
+
+
 def test_blocked_report_equals_sequential_report(spark, small_dir):
     from pyspark.sql import functions as F
     from tideline.functions.dates import utc_day

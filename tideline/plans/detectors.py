@@ -11,6 +11,7 @@ from tideline.operators.detectors import change_point_report, detector_trace, st
 from tideline.plans import forecast_log as fl
 from tideline.plans.ledger import daily_balance
 from tideline.plans.positions import DATE, KEYS, TARGET, clean_position_export
+from tideline.session import stored
 
 
 def standardised_balances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +30,11 @@ def cusum_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return detector_trace(standardised_balances(spark, data_dir), KEYS, [DATE], "x", kind="cusum")
 
 
+def daily_blocks(predictions: DataFrame) -> DataFrame:
+    """Predictions with their UTC day, stored because a scan reads them several times."""
+    return stored(predictions.withColumn("_day", utc_day("created_at")), "predictions")
+
+
 def ordered_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unique non-null predictions with their baseline/current side."""
     log = fl.unique_log(spark, data_dir).filter(F.col("prediction").isNotNull())
@@ -38,17 +44,17 @@ def ordered_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def ew_moments_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted mean and variance of each series' earlier predictions.
 
-    A log series can be very long, so it is scanned in daily blocks in
-    parallel and the blocks are stitched by a fold over their summaries.
+    A log series can be very long, so runs of its days are scanned in
+    parallel and stitched by a fold over their summaries.
     """
-    p = ordered_predictions(spark, data_dir).withColumn("_day", utc_day("created_at"))
+    p = daily_blocks(ordered_predictions(spark, data_dir))
     out = moments_blocked(p, fl.KEYS, "_day", ["created_at", "prediction_id"], "prediction")
     return out.select(*fl.KEYS, "prediction_id", "created_at", "m", "v")
 
 
 def change_point_report_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alarms of the Shiryaev-Roberts detector over each series' current predictions (daily blocks)."""
-    p = ordered_predictions(spark, data_dir).withColumn("_day", utc_day("created_at"))
+    p = daily_blocks(ordered_predictions(spark, data_dir))
     return change_point_report_blocked(p, fl.KEYS, "_day", ["created_at", "prediction_id"], "prediction", "side")
 
 
