@@ -45,6 +45,17 @@ def test_corrected_posting_leaves_the_streamed_quarantine(spark, tmp_path):
     assert [str(r["value_day"]) for r in ledger_daily.read_daily(spark, out).collect()] == ["2024-01-05"]
 
 
+def test_a_batch_over_many_days_writes_few_files(spark, tmp_path):
+    source, out, marks = (str(tmp_path / name) for name in ("source", "out", "marks"))
+    days = [str(dt.date(2024, 1, 1) + dt.timedelta(days=i)) for i in range(91)]
+    rows = posting(spark, 0, "", 5, 1).withColumn("value_date", F.explode(F.lit(days))).withColumn(
+        "posting_id", F.xxhash64("value_date"))
+    rows.coalesce(1).write.parquet(source)
+    ledger_daily.start_ledger_daily_stream(spark, source, rows.schema, out, marks).awaitTermination()
+    assert ledger_daily.read_daily(spark, out).count() == len(days)
+    assert len(list((tmp_path / "out").rglob("*.parquet"))) <= 2 * 3 * 8
+
+
 def test_restarted_actuals_stream_equals_the_batch_merge(spark, small_dir, tmp_path):
     source, out, marks = (str(tmp_path / name) for name in ("source", "out", "marks"))
     log, actuals = forecast_log.unique_log(spark, small_dir), load(spark, small_dir, "forecast_actuals")
